@@ -2,15 +2,25 @@
 
 Runs depend on each other only through the cursor and the set of loaded
 keys, so the replay is a loop over the run schedule (a control table, one
-row per requested run) in which every step is a Spark job over that run's
+row per requested run) in which every step is a Spark job over the runs'
 data. Work that does not depend on earlier runs is done once, in bulk, for
-all runs: the raw archive, typing, the rejects and the per-run counts. Runs
-with nothing to load then cost no job at all besides their ledger row.
+all runs: the raw archive, typing, the rejects and the per-run counts.
 
-The keys loaded so far are kept as a cached DataFrame that grows by each
-run's batch, so a run does not rescan the table's many small appended files;
-its lineage is cut with a reliable checkpoint every few runs, so a lost
-executor recomputes at most a few runs' worth of it.
+Consecutive incremental runs are then settled together. When no key of such
+a group arrives with two different creation times, a key loaded by one run
+of the group sits at or before the cursor of every later run, so the later
+runs can only differ by the cursor, and each run's cursor is the running
+maximum of the earlier runs' largest eligible pairs. One aggregate gives
+those maxima, a second the per-run counts after the cursor, and the whole
+group's rows are staged, appended and logged in three more jobs, instead of
+four or five jobs per run. The group stops before the first run that would
+exceed its cap; that run, every forced run (backfill, reset, first load) and
+any group that fails the check are run one at a time with the same code as a
+single ingest run, so the result is the same as running every run alone.
+
+The keys loaded so far are kept as a union of the staged batches (small
+file scans), merged into a reliable checkpoint every few additions, so a run
+does not rescan the table's many small appended files.
 
 The replay can be stopped and started again: runs already in the ledger are
 skipped and the cursor resumes from the ledger.
@@ -18,27 +28,57 @@ skipped and the cursor resumes from the ledger.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from civicdesk.functions.filters import open_status, pair_greater
+from civicdesk.operators.dedupe import newest_per_key
 from civicdesk.operators.normalize import typed_records
-from civicdesk.plans.ingest import LEDGER_COLUMNS, Ingest, RunOutcome, RunSpec, reject_reason, reject_rows
+from civicdesk.operators.windows import new_rows_only
+from civicdesk.plans.ingest import (
+    LEDGER_COLUMNS,
+    LEDGER_SCHEMA,
+    Cursor,
+    Ingest,
+    RunOutcome,
+    RunSpec,
+    reject_reason,
+    reject_rows,
+)
 from civicdesk.plans.runs import resolve_run_parameters
 from civicdesk.schema import REQUEST_COLUMNS
 from civicdesk.sources.lake import RequestLake, read_archive, write_archive
 
-CHECKPOINT_EVERY = 16
+MERGE_EVERY = 16
+
+GROUP_RUN_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType(), False),
+        T.StructField("run_time", T.TimestampNTZType(), False),
+    ]
+)
+
+GROUP_CURSOR_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType(), False),
+        T.StructField("cursor_ts", T.TimestampNTZType(), False),
+        T.StructField("cursor_key", T.StringType(), False),
+    ]
+)
 
 
 class KnownKeys:
     """The set of loaded keys during a sequence of runs.
 
-    Each run adds its staged batch (a small file scan), so the set's plan is
+    Each addition is a staged batch (a small file scan), so the set's plan is
     a union of scans rather than a chain that refers back to earlier versions
-    of itself; every few runs the pieces are merged into one checkpoint.
+    of itself; every few additions the pieces are merged into one checkpoint.
     """
 
-    def __init__(self, initial: DataFrame, merge_every: int = CHECKPOINT_EVERY):
+    def __init__(self, initial: DataFrame, merge_every: int = MERGE_EVERY):
         self.merge_every = merge_every
         base = initial.select("unique_key").where(F.col("unique_key").isNotNull()).distinct()
         self.pieces = [base.checkpoint(eager=True)]
@@ -67,51 +107,180 @@ def run_schedule(runs: DataFrame) -> list[RunSpec]:
     ]
 
 
-def replay_runs(spark: SparkSession, lake: RequestLake, raw: DataFrame, runs: DataFrame) -> DataFrame:
-    """Replay every run request over its fetched records; returns the ledger."""
-    ingest = Ingest(spark, lake)
-    schedule = run_schedule(runs)
-    params = resolve_run_parameters(runs).where(F.col("valid")).select("run_id", "run_date")
-
-    # Land the fetched records of every valid run, then type the landed copy once.
-    write_archive(raw.join(params, "run_id", "inner").select("record", "run_date", "run_id"), lake.archive_path)
-    landed = read_archive(spark, lake.archive_path)
-    typed = typed_records(landed, keep=["run_id", "record"]).withColumn("reason", reject_reason())
-    typed_path = f"{lake.work_path}/typed"
-    typed.write.mode("overwrite").partitionBy("run_id").parquet(typed_path)
-    staged = spark.read.schema(typed.schema).parquet(typed_path)
-
-    ingest.write_rejects(reject_rows(staged))
-    counts = {
-        row.run_id: (row.fetched, row.rejected)
-        for row in staged.groupBy("run_id")
-        .agg(F.count(F.lit(1)).alias("fetched"), F.count_if(F.col("reason").isNotNull()).alias("rejected"))
-        .collect()
-    }
-    loadable = staged.where(F.col("reason").isNull()).select("run_id", *REQUEST_COLUMNS)
-
-    committed = {row.run_id for row in ingest.ledger().select("run_id").collect()}
-    cursor = ingest.resume_cursor()
-    known = KnownKeys(lake.read())
-    for seq, spec in enumerate(schedule):
-        if spec.run_id in committed:
-            continue
-        if not spec.valid:
-            ingest.record(RunOutcome(spec.run_id, "failed", None, None, cursor=cursor), seq)
-            continue
-        fetched, rejected = counts.get(spec.run_id, (0, 0))
+def _pair(cursor: Cursor | None) -> tuple | None:
+    return None if cursor is None else (cursor.ts, cursor.key)
+
+
+class Replay:
+    """State of one replay: the lake, the staged typed records and the loop state."""
+
+    def __init__(self, spark: SparkSession, lake: RequestLake, group_runs: bool = True):
+        self.spark = spark
+        self.lake = lake
+        self.ingest = Ingest(spark, lake)
+        self.group_runs = group_runs
+
+    def prepare(self, raw: DataFrame, runs: DataFrame) -> None:
+        """Archive, type and file rejects for every valid run, once."""
+        spark, lake = self.spark, self.lake
+        self.schedule = run_schedule(runs)
+        params = resolve_run_parameters(runs).where(F.col("valid")).select("run_id", "run_date")
+        write_archive(raw.join(params, "run_id", "inner").select("record", "run_date", "run_id"), lake.archive_path)
+        landed = read_archive(spark, lake.archive_path)
+        typed = typed_records(landed, keep=["run_id", "record"]).withColumn("reason", reject_reason())
+        typed_path = f"{lake.work_path}/typed"
+        typed.write.mode("overwrite").partitionBy("run_id").parquet(typed_path)
+        staged = spark.read.schema(typed.schema).parquet(typed_path)
+        self.ingest.write_rejects(reject_rows(staged))
+        self.counts = {
+            row.run_id: (row.fetched, row.rejected)
+            for row in staged.groupBy("run_id")
+            .agg(F.count(F.lit(1)).alias("fetched"), F.count_if(F.col("reason").isNotNull()).alias("rejected"))
+            .collect()
+        }
+        self.loadable = staged.where(F.col("reason").isNull()).select("run_id", *REQUEST_COLUMNS)
+        # Runs holding a key that arrives with two different creation times are
+        # never settled in a group.
+        open_rows = self.loadable.where(open_status())
+        shifting = open_rows.groupBy("unique_key").agg(F.count_distinct("created_date").alias("n")).where(F.col("n") > 1)
+        self.unsettled = {
+            row.run_id for row in open_rows.join(shifting.select("unique_key"), "unique_key", "left_semi").select("run_id").distinct().collect()
+        }
+
+    def run(self, raw: DataFrame, runs: DataFrame) -> DataFrame:
+        self.prepare(raw, runs)
+        ingest = self.ingest
+        committed = {row.run_id for row in ingest.ledger().select("run_id").collect()}
+        cursor = ingest.resume_cursor()
+        self.known = KnownKeys(self.lake.read())
+        schedule = self.schedule
+        i = 0
+        while i < len(schedule):
+            spec = schedule[i]
+            if spec.run_id in committed:
+                i += 1
+                continue
+            if not spec.valid:
+                ingest.record(RunOutcome(spec.run_id, "failed", None, None, cursor=cursor), i)
+                i += 1
+                continue
+            groupable = self.group_runs and not spec.force and cursor is not None
+            if groupable:
+                end = i
+                while (
+                    end < len(schedule)
+                    and schedule[end].run_id not in committed
+                    and not (schedule[end].valid and schedule[end].force)
+                    and schedule[end].run_id not in self.unsettled
+                ):
+                    end += 1
+                if end - i > 1:
+                    handled, cursor = self.settle_group(i, end, cursor)
+                    i += handled
+                    if handled:
+                        continue
+            cursor = self.single(i, spec, cursor).cursor
+            i += 1
+        return ingest.ledger()
+
+    def single(self, seq: int, spec: RunSpec, cursor: Cursor | None) -> RunOutcome:
+        fetched, rejected = self.counts.get(spec.run_id, (0, 0))
         if fetched - rejected == 0:
             mode = "initial" if spec.force or cursor is None else "incremental"
             outcome = RunOutcome(spec.run_id, mode, spec.run_time, spec.window_start, fetched, rejected, cursor=cursor)
         else:
-            candidates = loadable.where(F.col("run_id") == F.lit(spec.run_id))
-            outcome = ingest.load(candidates, spec, cursor, known=known.df)
+            candidates = self.loadable.where(F.col("run_id") == F.lit(spec.run_id))
+            outcome = self.ingest.load(candidates, spec, cursor, known=self.known.df)
             outcome.fetched, outcome.rejected = fetched, rejected
             if outcome.written:
-                known.add(outcome.extra["batch"])
-        ingest.record(outcome, seq)
-        cursor = outcome.cursor
-    return ingest.ledger()
+                self.known.add(outcome.extra["batch"])
+        self.ingest.record(outcome, seq)
+        return outcome
+
+    def settle_group(self, start: int, end: int, cursor: Cursor) -> tuple[int, Cursor]:
+        """Settle incremental runs schedule[start:end] together, up to the first capped one.
+
+        Returns how many runs were settled (the capped run included) and the
+        cursor after them.
+        """
+        spark = self.spark
+        members = [(seq, self.schedule[seq]) for seq in range(start, end)]
+        valid = [(seq, spec) for seq, spec in members if spec.valid]
+        runs = spark.createDataFrame([(spec.run_id, spec.run_time) for _, spec in valid], GROUP_RUN_SCHEMA)
+        candidates = new_rows_only(
+            self.loadable.where(open_status())
+            .join(F.broadcast(runs), "run_id")
+            .where(F.col("created_date") <= F.col("run_time")),
+            self.known.df,
+        )
+        largest = {
+            row.run_id: (row.m.created_date, row.m.unique_key)
+            for row in candidates.groupBy("run_id").agg(F.max(F.struct("created_date", "unique_key")).alias("m")).collect()
+        }
+        before: dict[int, tuple] = {}
+        position = _pair(cursor)
+        for _, spec in valid:
+            before[spec.run_id] = position
+            top = largest.get(spec.run_id)
+            if top is not None and top > position:
+                position = top
+        cursors = spark.createDataFrame(
+            [(run_id, ts, key) for run_id, (ts, key) in before.items()], GROUP_CURSOR_SCHEMA
+        )
+        eligible = newest_per_key(
+            candidates.join(F.broadcast(cursors), "run_id").where(
+                pair_greater(F.col("created_date"), F.col("unique_key"), F.col("cursor_ts"), F.col("cursor_key"))
+            ),
+            key=["run_id", "unique_key"],
+            columns=["run_id", *REQUEST_COLUMNS],
+        )
+        counts = {row.run_id: row.n for row in eligible.groupBy("run_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+        settled: list[tuple[int, RunSpec]] = []
+        capped: tuple[int, RunSpec] | None = None
+        for seq, spec in members:
+            if spec.valid and spec.max_records is not None and counts.get(spec.run_id, 0) > spec.max_records:
+                capped = (seq, spec)
+                break
+            settled.append((seq, spec))
+        written_runs = [spec.run_id for _, spec in settled if spec.valid and counts.get(spec.run_id, 0)]
+        if written_runs:
+            batch = eligible.where(F.col("run_id").isin(written_runs)).select(*REQUEST_COLUMNS)
+            staged = self.ingest.stage(batch, f"group-{start}-{uuid.uuid4().hex[:8]}")
+            self.lake.append(staged)
+            self.known.add(staged)
+
+        rows = []
+        running = cursor
+        for seq, spec in settled:
+            if not spec.valid:
+                rows.append(RunOutcome(spec.run_id, "failed", None, None, cursor=running).ledger_row(seq))
+                continue
+            fetched, rejected = self.counts.get(spec.run_id, (0, 0))
+            written = counts.get(spec.run_id, 0)
+            top = largest.get(spec.run_id)
+            if written and top is not None and top > _pair(running):
+                running = Cursor(*top)
+            outcome = RunOutcome(
+                spec.run_id, "incremental", spec.run_time, spec.window_start, fetched, rejected, written, False, running
+            )
+            rows.append(outcome.ledger_row(seq))
+        if rows:
+            ledger = spark.createDataFrame(rows, LEDGER_SCHEMA)
+            ledger.coalesce(1).write.mode("append").parquet(self.lake.ledger_path)
+        handled = len(settled)
+        if capped is not None:
+            seq, spec = capped
+            running = self.single(seq, spec, running).cursor
+            handled += 1
+        return handled, running
+
+
+def replay_runs(
+    spark: SparkSession, lake: RequestLake, raw: DataFrame, runs: DataFrame, group_runs: bool = True
+) -> DataFrame:
+    """Replay every run request over its fetched records; returns the ledger."""
+    return Replay(spark, lake, group_runs).run(raw, runs)
 
 
 def replay_ledger(ledger: DataFrame) -> DataFrame:
