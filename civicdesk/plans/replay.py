@@ -4,7 +4,8 @@ Runs depend on each other only through the cursor and the set of loaded
 keys, so the replay is a loop over the run schedule (a control table, one
 row per requested run) in which every step is a Spark job over the runs'
 data. Work that does not depend on earlier runs is done once, in bulk, for
-all runs: the raw archive, typing, the rejects and the per-run counts.
+all runs: the raw archive (written first), typing, the rejects and the
+per-run counts.
 
 Consecutive incremental runs are then settled together. When no key of such
 a group arrives with two different creation times, a key loaded by one run
@@ -50,7 +51,7 @@ from civicdesk.plans.ingest import (
 )
 from civicdesk.plans.runs import resolve_run_parameters
 from civicdesk.schema import REQUEST_COLUMNS
-from civicdesk.sources.lake import RequestLake, read_archive, write_archive
+from civicdesk.sources.lake import RequestLake, write_archive
 
 MERGE_EVERY = 16
 
@@ -125,11 +126,14 @@ class Replay:
         spark, lake = self.spark, self.lake
         self.schedule = run_schedule(runs)
         params = resolve_run_parameters(runs).where(F.col("valid")).select("run_id", "run_date")
-        write_archive(raw.join(params, "run_id", "inner").select("record", "run_date", "run_id"), lake.archive_path)
-        landed = read_archive(spark, lake.archive_path)
-        typed = typed_records(landed, keep=["run_id", "record"]).withColumn("reason", reject_reason())
+        fetched = raw.join(params, "run_id", "inner").select("record", "run_date", "run_id")
+        write_archive(fetched, lake.archive_path)
+        # Typing reads the same durable input the archive was written from;
+        # one flat staged copy sorted by run lets each run's read skip the
+        # row groups of other runs.
+        typed = typed_records(fetched, keep=["run_id", "record"]).withColumn("reason", reject_reason())
         typed_path = f"{lake.work_path}/typed"
-        typed.write.mode("overwrite").partitionBy("run_id").parquet(typed_path)
+        typed.hint("rebalance", "run_id").sortWithinPartitions("run_id").write.mode("overwrite").parquet(typed_path)
         staged = spark.read.schema(typed.schema).parquet(typed_path)
         self.ingest.write_rejects(reject_rows(staged))
         self.counts = {

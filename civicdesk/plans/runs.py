@@ -161,7 +161,7 @@ def unloaded_records_audit(raw: DataFrame, loaded: DataFrame, runs: DataFrame) -
         .where(F.col("unique_key").isNotNull() & F.col("status").isin("Open", "In Progress"))
         .select("run_id", "unique_key", "created_date")
     )
-    known = loaded.select("unique_key").where(F.col("unique_key").isNotNull())
+    known = loaded.select("unique_key").where(F.col("unique_key").isNotNull()).distinct()
     missing = candidates.join(known, "unique_key", "left_anti").join(
         runs.select("run_id", "requested_at"), "run_id", "left"
     )

@@ -81,16 +81,16 @@ def write_archive(records: DataFrame, path: str) -> None:
 
     Expects columns `record`, `run_date` and `run_id`. Only the runs present
     in `records` are replaced, so writing a run again swaps its files instead
-    of adding copies, and other runs stay as they are.
+    of adding copies, and other runs stay as they are. The rebalance groups
+    each run's records into few files but splits a very large run over
+    several tasks.
     """
-    (
-        records.select(F.col("record").alias("value"), "run_date", "run_id")
-        .repartition("run_date", "run_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date", "run_id")
-        .text(path)
-    )
+    writer = records.select(F.col("record").alias("value"), "run_date", "run_id").hint("rebalance", "run_date", "run_id").write
+    if path_exists(records.sparkSession, path):
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("append")
+    writer.partitionBy("run_date", "run_id").text(path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
