@@ -18,13 +18,15 @@ from civicdesk.functions.clock import ntz
 from civicdesk.operators import dedupe, quality
 from civicdesk.operators.normalize import normalize_records as _normalize
 from civicdesk.operators.normalize import rejected_rows as _rejected
-from civicdesk.operators.normalize import typed_records
+from civicdesk.operators.normalize import conform, typed_records
+from civicdesk.operators.normalize import union_batches as _union_batches
 from civicdesk.operators.windows import capped_batch as _capped
 from civicdesk.operators.windows import incremental_window as _incremental_window
 from civicdesk.operators.windows import initial_window as _initial_window
 from civicdesk.operators.windows import lookback_start
 from civicdesk.operators.windows import new_rows_only as _new_rows_only
 from civicdesk.plans import dashboard, reports, runs, saved_filters
+from civicdesk.plans.adhoc import zip_breakdown as _zip_breakdown
 from civicdesk.plans.ingest import LEDGER_COLUMNS, Ingest, RunSpec
 from civicdesk.plans.ingest import high_water_mark as _high_water_mark
 from civicdesk.plans.replay import replay_runs
@@ -265,6 +267,21 @@ def new_rows_only(spark: SparkSession, folder: str) -> DataFrame:
     return _new_rows_only(typed, tables.service_requests(spark, folder)).select(*typed.columns)
 
 
+def zip_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Borough and status counts of the busiest repeat zip, through ad-hoc SQL with a bound zip."""
+    return _zip_breakdown(spark, folder)
+
+
+def union_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetched records of early and late runs typed separately, the late ones
+    without `bbl`, concatenated by column name and conformed to the table's
+    columns."""
+    typed = _normalize(tables.raw_records(spark, folder))
+    early = typed.where(F.col("run_id") < F.lit(20250701000000))
+    late = typed.where(F.col("run_id") >= F.lit(20250701000000)).drop("bbl")
+    return conform(_union_batches(early, late), keep=["run_id"])
+
+
 # jobs that write ---------------------------------------------------------------
 
 

@@ -73,3 +73,15 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
             "record",
         )
     )
+
+
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Concatenate batches whose columns may differ, keeping duplicates.
+
+    Columns are matched by name; a column missing from a batch is null in its
+    rows. Conform the result to fix the column set and order.
+    """
+    result = batches[0]
+    for batch in batches[1:]:
+        result = result.unionByName(batch, allowMissingColumns=True)
+    return result
