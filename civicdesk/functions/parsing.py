@@ -66,10 +66,11 @@ def json_kind(value: Column) -> Column:
 def record_member_kind(record: Column | str, member: str) -> Column:
     """JSON kind of one top-level member of a JSON record held as text.
 
-    A record that is not a JSON object has no members, so every member of it
-    is 'absent'.
+    Only that member is materialized (as a VARIANT) while the record is
+    parsed, which is much cheaper than building a VARIANT of the whole
+    record. A record that is not a JSON object has no members, so every
+    member of it is 'absent'; a repeated member counts with its last value,
+    as in the record scan.
     """
-    parsed = F.try_parse_json(_col(record))
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
-    member_value = F.try_variant_get(parsed, f"$.{member}", "variant")
-    return F.when(is_object, json_kind(member_value)).otherwise(F.lit("absent"))
+    schema = f"`{member}` variant"
+    return json_kind(F.from_json(_col(record), schema).getField(member))

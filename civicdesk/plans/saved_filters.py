@@ -4,10 +4,11 @@ Evaluating each filter with its own scan would read the request table once
 per filter. Instead the table is first reduced to a compact cube of counts by
 the only things a filter looks at: borough, status, creation day (plus
 whether the row sits exactly at midnight, which matters for a range that ends
-at 00:00:00 of its last day) and complaint type, and a second cube by zip for
-the zips the filters name. The cubes grow with the number of distinct days,
-types and zips, not with the rows, and they are matched against the filters
-with a broadcast join after a size check on the filter table.
+at 00:00:00 of its last day), complaint type and, for the zips the filters
+name, the zip. The cube grows with the number of distinct days,
+types and named zips, not with the rows; the table is scanned once, and the
+cube is matched against the filters with a broadcast join after a size check
+on the filter table.
 """
 
 from __future__ import annotations
@@ -20,14 +21,22 @@ from pyspark.sql import functions as F
 BROADCAST_FILTER_LIMIT = 10_000
 
 
-def _day_cube(requests: DataFrame, detail: str) -> DataFrame:
+def _day_cube(requests: DataFrame, named_zips: DataFrame) -> DataFrame:
+    """Counts by borough, status, day, midnight flag, type and named zip.
+
+    A row's zip is kept only when some filter names it (a broadcast join
+    with the distinct named zips), so the zip adds at most one value per
+    saved filter to the cube instead of every zip in the data.
+    """
     day = F.to_date("created_date")
-    return requests.groupBy(
+    tagged = requests.join(F.broadcast(named_zips), requests["incident_zip"] == named_zips["named_zip"], "left")
+    return tagged.groupBy(
         "borough",
         "status",
         day.alias("day"),
         (F.col("created_date") == day.cast("timestamp_ntz")).alias("at_midnight"),
-        detail,
+        "complaint_type",
+        "named_zip",
     ).agg(F.count(F.lit(1)).alias("cnt"))
 
 
@@ -58,15 +67,21 @@ def dashboard_filter_totals(requests: DataFrame, filters: DataFrame) -> DataFram
     """Per saved filter: total matches, top complaint type and count, zip total."""
     settings = filters.select("filter_id", "boroughs", "statuses", "date_from", "date_to", "whole_end_day", "zip")
     side = _sized_for_broadcast(settings)
-
-    type_cube = _day_cube(requests, "complaint_type")
+    named_zips = (
+        settings.where(F.col("zip").isNotNull() & (F.col("zip") != "")).select(F.col("zip").alias("named_zip")).distinct()
+    )
+    cube = _day_cube(requests.select("borough", "status", "created_date", "complaint_type", "incident_zip"), named_zips)
     by_type = (
-        type_cube.join(side, _matches(type_cube, side), "inner")
+        cube.join(side, _matches(cube, side), "inner")
         .groupBy("filter_id", "complaint_type")
-        .agg(F.sum("cnt").alias("cnt"))
+        .agg(
+            F.sum("cnt").alias("cnt"),
+            F.sum(F.when(F.col("named_zip") == F.col("zip"), F.col("cnt")).otherwise(F.lit(0))).alias("zip_cnt"),
+        )
     )
     headline = by_type.groupBy("filter_id").agg(
         F.sum("cnt").cast("bigint").alias("total"),
+        F.sum("zip_cnt").cast("bigint").alias("zip_matches"),
         F.min(
             F.struct(
                 (-F.col("cnt")).alias("neg"),
@@ -75,19 +90,7 @@ def dashboard_filter_totals(requests: DataFrame, filters: DataFrame) -> DataFram
             )
         ).alias("top"),
     )
-
-    named_zips = settings.where(F.col("zip").isNotNull() & (F.col("zip") != "")).select(
-        F.col("zip").alias("incident_zip")
-    ).distinct()
-    zip_rows = requests.join(named_zips, "incident_zip", "left_semi")
-    zip_cube = _day_cube(zip_rows, "incident_zip")
-    by_zip = (
-        zip_cube.join(side, _matches(zip_cube, side) & (zip_cube["incident_zip"] == side["zip"]), "inner")
-        .groupBy("filter_id")
-        .agg(F.sum("cnt").cast("bigint").alias("zip_matches"))
-    )
-
-    result = settings.select("filter_id", "zip").join(headline, "filter_id", "left").join(by_zip, "filter_id", "left")
+    result = settings.select("filter_id", "zip").join(headline, "filter_id", "left")
     return result.select(
         "filter_id",
         F.coalesce(F.col("total"), F.lit(0)).cast("bigint").alias("total"),
