@@ -29,8 +29,6 @@ skipped and the cursor resumes from the ledger.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -132,9 +130,7 @@ class Replay:
         # one flat staged copy sorted by run lets each run's read skip the
         # row groups of other runs.
         typed = typed_records(fetched, keep=["run_id", "record"]).withColumn("reason", reject_reason())
-        typed_path = f"{lake.work_path}/typed"
-        typed.hint("rebalance", "run_id").sortWithinPartitions("run_id").write.mode("overwrite").parquet(typed_path)
-        staged = spark.read.schema(typed.schema).parquet(typed_path)
+        staged = self.ingest.stage(typed.hint("rebalance", "run_id").sortWithinPartitions("run_id"), "typed")
         self.ingest.write_rejects(reject_rows(staged))
         self.counts = {
             row.run_id: (row.fetched, row.rejected)
@@ -250,7 +246,7 @@ class Replay:
         written_runs = [spec.run_id for _, spec in settled if spec.valid and counts.get(spec.run_id, 0)]
         if written_runs:
             batch = eligible.where(F.col("run_id").isin(written_runs)).select(*REQUEST_COLUMNS)
-            staged = self.ingest.stage(batch, f"group-{start}-{uuid.uuid4().hex[:8]}")
+            staged = self.ingest.stage(batch, f"group-{start}")
             self.lake.append(staged)
             self.known.add(staged)
 

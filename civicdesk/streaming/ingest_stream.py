@@ -6,7 +6,7 @@ Progress lives in the checkpoint folder, so a stopped job resumes where it
 left off. There is no time window, so late rows load too.
 
 Each micro-batch is handled with `foreachBatch`: rejects are filed under the
-batch id (a replayed batch overwrites its own rejects), open requests are
+batch id (a replayed batch finds its rejects already filed), open requests are
 reduced to one row per key and only keys the table does not yet hold are
 appended. The table is insert-only; because the skip is checked against the
 table itself, a batch replayed after a crash between the append and the
@@ -29,7 +29,7 @@ from civicdesk.operators.normalize import typed_records
 from civicdesk.operators.windows import new_rows_only
 from civicdesk.plans.ingest import reject_reason
 from civicdesk.schema import RAW_RECORDS_SCHEMA, REQUEST_COLUMNS
-from civicdesk.sources.lake import RequestLake
+from civicdesk.sources.lake import RequestLake, path_exists
 
 
 def raw_record_stream(
@@ -44,7 +44,7 @@ def raw_record_stream(
     return reader.parquet(path)
 
 
-def _load_batch(lake: RequestLake):
+def _load_batch(spark: SparkSession, lake: RequestLake):
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = typed_records(batch, keep=["run_id", "record"]).withColumn("reason", reject_reason())
         typed.persist()
@@ -57,12 +57,10 @@ def _load_batch(lake: RequestLake):
                 F.from_json("record", "created_date string").getField("created_date").alias("created_text"),
                 "record",
             )
-            (
-                rejects.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(lake.rejects_path)
-            )
+            # A replayed micro-batch reads the same files again, so its rejects
+            # are already filed when its folder exists.
+            if not path_exists(spark, f"{lake.rejects_path}/batch_id={batch_id}"):
+                rejects.write.mode("append").partitionBy("batch_id").parquet(lake.rejects_path)
             loadable = typed.where(F.col("reason").isNull() & open_status()).select(*REQUEST_COLUMNS)
             fresh = new_rows_only(newest_per_key(loadable, columns=REQUEST_COLUMNS), lake.read())
             lake.append(fresh)
@@ -80,7 +78,7 @@ def start_stream_ingest(
 ) -> StreamingQuery:
     """Start loading new records into the lake; stops once no new input remains."""
     return (
-        source.writeStream.foreachBatch(_load_batch(lake))
+        source.writeStream.foreachBatch(_load_batch(spark, lake))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -3,8 +3,8 @@
 A streaming aggregation by `run_id` keeps one small state row per run (the
 state grows with the number of runs, not with records). The run's clock comes
 from a stream-static join with the run table. Each trigger writes the
-complete current counters; after the stream has drained they equal the batch
-counters of the same records, and a restart from the checkpoint resumes the
+complete current counters under its batch id, and readers take the latest;
+after the stream has drained they equal the batch counters of the same records, and a restart from the checkpoint resumes the
 state without counting any arrival twice.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from civicdesk.operators.normalize import typed_records
 from civicdesk.operators.quality import quality_aggregates
 from civicdesk.plans.runs import run_clock
-from civicdesk.sources.lake import read_or_empty
+from civicdesk.sources.lake import path_exists
 
 RESULT_SCHEMA = T.StructType(
     [T.StructField("run_id", T.LongType(), True)]
@@ -37,6 +37,8 @@ def quality_counters(source: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _write_result(path: str):
+    """Each trigger writes the complete counters to a folder of its own batch id."""
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         result = batch.select(
             "run_id",
@@ -46,7 +48,7 @@ def _write_result(path: str):
             "invalid_lat_lng",
             F.when(F.col("timed"), F.col("future_dates")).alias("future_dates"),
         )
-        result.write.mode("overwrite").parquet(path)
+        result.write.mode("append").parquet(f"{path}/batch_id={batch_id}")
 
     return handle
 
@@ -63,7 +65,13 @@ def start_quality_stream(source: DataFrame, runs: DataFrame, checkpoint: str, re
 
 
 def read_quality_result(spark: SparkSession, result_path: str) -> DataFrame:
-    return read_or_empty(spark, RESULT_SCHEMA, result_path)
+    """The counters of the latest completed trigger."""
+    if not path_exists(spark, result_path):
+        return spark.createDataFrame([], RESULT_SCHEMA)
+    with_batch = T.StructType([*RESULT_SCHEMA.fields, T.StructField("batch_id", T.LongType(), True)])
+    batches = spark.read.schema(with_batch).parquet(result_path)
+    latest = batches.agg(F.max("batch_id").alias("latest"))
+    return batches.join(F.broadcast(latest), batches["batch_id"] == latest["latest"]).select(*RESULT_SCHEMA.fieldNames())
 
 
 def stream_run_quality(spark: SparkSession, source: DataFrame, runs: DataFrame, checkpoint: str, result_path: str) -> DataFrame:
