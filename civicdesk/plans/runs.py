@@ -132,7 +132,7 @@ def location_shapes(raw: DataFrame) -> DataFrame:
 
 
 def late_rows_by_run(raw: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per valid run: dated rows, rows created at or before the previous run, max delay.
+    """Per valid run with fetched rows: dated rows, rows created at or before the previous run, max delay.
 
     The previous run comes from a window over the run table ordered by
     request time; that table has one row per requested run, so the
@@ -143,12 +143,13 @@ def late_rows_by_run(raw: DataFrame, runs: DataFrame) -> DataFrame:
     valid_runs = params.where(F.col("valid")).select(
         "run_id", "run_time", F.lag("run_time").over(order).alias("prev_run_time")
     )
-    dated = normalize_records(raw, keep=["run_id", "fetched_at"]).select("run_id", "fetched_at", "created_date")
-    joined = dated.join(valid_runs, "run_id", "inner")
-    is_late = F.col("prev_run_time").isNotNull() & (F.col("created_date") <= F.col("prev_run_time"))
+    typed = typed_records(raw, keep=["run_id", "fetched_at"]).select("run_id", "fetched_at", "created_date")
+    joined = typed.join(valid_runs, "run_id", "inner")
+    dated = F.col("created_date").isNotNull()
+    is_late = dated & F.col("prev_run_time").isNotNull() & (F.col("created_date") <= F.col("prev_run_time"))
     delay = F.when(is_late, whole_days_between(F.col("created_date"), F.col("fetched_at")))
     return joined.groupBy("run_id", "prev_run_time").agg(
-        F.count(F.lit(1)).alias("rows"),
+        F.count_if(dated).alias("rows"),
         F.count_if(is_late).alias("late"),
         F.max(delay).cast("bigint").alias("max_delay_days"),
     ).select("run_id", "rows", "prev_run_time", "late", "max_delay_days")

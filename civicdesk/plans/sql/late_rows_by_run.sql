@@ -77,10 +77,9 @@ ordered AS (
   SELECT run_id, run_time, lag(run_time) OVER (ORDER BY requested_at ASC NULLS LAST, run_id ASC) AS prev_run_time
   FROM run_params WHERE valid
 )
-SELECT o.run_id, count(*) AS rows, o.prev_run_time,
+SELECT o.run_id, count(*) FILTER (WHERE t.created_date IS NOT NULL) AS rows, o.prev_run_time,
   count(*) FILTER (WHERE o.prev_run_time IS NOT NULL AND t.created_date <= o.prev_run_time) AS late,
   max(CAST(floor(epoch_us(t.fetched_at - t.created_date) / 86400000000.0) AS BIGINT))
     FILTER (WHERE o.prev_run_time IS NOT NULL AND t.created_date <= o.prev_run_time) AS max_delay_days
 FROM typed t JOIN ordered o ON o.run_id = t.run_id
-WHERE t.created_date IS NOT NULL
 GROUP BY o.run_id, o.prev_run_time

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from civicdesk.operators.normalize import normalize_records
 from civicdesk.operators.windows import after_cursor, incremental_window

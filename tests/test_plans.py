@@ -11,7 +11,6 @@ from civicdesk.functions.filters import DashboardFilter
 from civicdesk.plans import dashboard
 from civicdesk.session import new_workspace
 from civicdesk.sources.lake import read_partitioned, write_partitioned
-from civicdesk.sources.tables import service_requests
 from tests.builders import requests
 from tests.conftest import folder
 
