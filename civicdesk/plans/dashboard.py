@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -186,3 +187,49 @@ def monthly_complaint_trend(requests: DataFrame) -> DataFrame:
         F.year("created_date").alias("year"), F.month("created_date").alias("month"), "complaint_type"
     )
     return grouped_counts(months, ["year", "month", "complaint_type"])
+
+
+# Columns the dashboard's queries read; a persisted filtered frame keeps only these.
+DASHBOARD_COLUMNS = [
+    "created_date",
+    "agency_name",
+    "complaint_type",
+    "incident_zip",
+    "incident_address",
+    "status",
+    "borough",
+    "latitude",
+    "longitude",
+]
+
+
+def render_dashboard(
+    requests: DataFrame,
+    flt: DashboardFilter = DEFAULT_FILTER,
+    zip_code: str | None = DEFAULT_ZIP,
+    persist: bool = False,
+    prune_partitions: bool = False,
+) -> dict[str, DataFrame]:
+    """Every panel of one dashboard render, sharing one filtered frame.
+
+    With `persist`, the filtered rows are narrowed to the columns the panels
+    read and kept (memory, spilling to disk) so the panels scan the table
+    once between them; call `unpersist()` on any panel's source when done.
+    """
+    filtered = filtered_requests(requests, flt, prune_partitions)
+    if persist:
+        filtered = filtered.select(*DASHBOARD_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    return {
+        "total_complaints": total_complaints(filtered),
+        "top_complaint_type": top_complaint_type(filtered),
+        "top_complaint_types": top_complaint_types(filtered),
+        "top_agencies": top_agencies(filtered),
+        "agency_share": agency_share(filtered),
+        "borough_counts": borough_counts(filtered),
+        "top_zips_labeled": top_zips_labeled(filtered),
+        "zip_detail": zip_detail(filtered, zip_code),
+        "repeat_addresses": repeat_addresses(filtered),
+        "geo_points": geo_points(filtered),
+        "daily_status_counts": daily_status_counts(filtered),
+        "geo_density_grid": geo_density_grid(filtered),
+    }

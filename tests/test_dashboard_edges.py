@@ -107,3 +107,14 @@ def test_geo_points_are_repeatable_and_bounded(spark):
     first = [tuple(r) for r in dashboard.geo_points(table, n=10).collect()]
     second = [tuple(r) for r in dashboard.geo_points(table, n=10).collect()]
     assert first == second and len(first) == 10
+
+
+def test_render_with_a_persisted_frame_equals_separate_queries(spark):
+    from tests.conftest import folder
+    from civicdesk.sources.tables import service_requests
+
+    table = service_requests(spark, folder("sf0.001"))
+    shared = dashboard.render_dashboard(table, persist=True)
+    separate = dashboard.render_dashboard(table, persist=False)
+    for name in shared:
+        assert sorted(map(tuple, shared[name].collect())) == sorted(map(tuple, separate[name].collect())), name
