@@ -55,70 +55,87 @@ def _filtered(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filtered_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests passing the dashboard's default filter (five boroughs, open statuses, the year to 2025-07-01)."""
     return _filtered(spark, folder)
 
 
 def total_complaints(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline count of filtered requests."""
     return dashboard.total_complaints(_filtered(spark, folder))
 
 
 def top_complaint_type(spark: SparkSession, folder: str) -> DataFrame:
+    """The most common complaint type among filtered requests."""
     return dashboard.top_complaint_type(_filtered(spark, folder))
 
 
 def top_complaint_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The 15 most common complaint types among filtered requests."""
     return dashboard.top_complaint_types(_filtered(spark, folder))
 
 
 def top_agencies(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 agencies with the most filtered requests."""
     return dashboard.top_agencies(_filtered(spark, folder))
 
 
 def agency_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each top-10 agency's share of the top-10 total, as the pie chart shows it."""
     return dashboard.agency_share(_filtered(spark, folder))
 
 
 def borough_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Filtered requests per borough, largest first."""
     return dashboard.borough_counts(_filtered(spark, folder))
 
 
 def top_zips_labeled(spark: SparkSession, folder: str) -> DataFrame:
+    """The 15 busiest zips, each labeled with its most common borough."""
     return dashboard.top_zips_labeled(_filtered(spark, folder))
 
 
 def zip_primary_borough(spark: SparkSession, folder: str) -> DataFrame:
+    """Every zip's most common borough, with its count, the zip total and the number of boroughs."""
     return dashboard.zip_primary_borough(_filtered(spark, folder))
 
 
 def zip_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 most common complaint types within zip 10001."""
     return dashboard.zip_detail(_filtered(spark, folder))
 
 
 def zip_top_types_all(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 most common complaint types of every zip, ranked."""
     return dashboard.zip_top_types_all(_filtered(spark, folder))
 
 
 def repeat_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Address and type pairs with more than 3 filtered complaints, with distinct days."""
     return dashboard.repeat_addresses(_filtered(spark, folder))
 
 
 def geo_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 10,000 located filtered requests for the map, the same ones on every run."""
     return dashboard.geo_points(_filtered(spark, folder))
 
 
 def daily_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Filtered requests per creation day and status."""
     return dashboard.daily_status_counts(_filtered(spark, folder))
 
 
 def geo_density_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Filtered requests per 1/100-degree cell, the data behind the heat map."""
     return dashboard.geo_density_grid(_filtered(spark, folder))
 
 
 def monthly_complaint_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per calendar month of creation and complaint type, whole table."""
     return dashboard.monthly_complaint_trend(tables.service_requests(spark, folder))
 
 
 def dashboard_filter_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Total, top type and zip count for every saved dashboard filter."""
     return saved_filters.dashboard_filter_totals(
         tables.service_requests(spark, folder), tables.dashboard_filters(spark, folder)
     )
@@ -128,46 +145,57 @@ def dashboard_filter_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def total_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the loaded table."""
     return reports.total_records(tables.service_requests(spark, folder))
 
 
 def partition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per stored year and month."""
     return reports.partition_counts(tables.service_requests(spark, folder))
 
 
 def month_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Any 10 rows of the 2025-02 partition."""
     return reports.month_sample(tables.service_requests(spark, folder))
 
 
 def month_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the 2025-02 partition."""
     return reports.month_count(tables.service_requests(spark, folder))
 
 
 def year_top_complaint_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 most common complaint types of 2025."""
     return reports.year_top_complaint_types(tables.service_requests(spark, folder))
 
 
 def year_borough_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per borough in 2025."""
     return reports.year_borough_counts(tables.service_requests(spark, folder))
 
 
 def year_top_zips(spark: SparkSession, folder: str) -> DataFrame:
+    """The 15 busiest zips of 2025."""
     return reports.year_top_zips(tables.service_requests(spark, folder))
 
 
 def year_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per status in 2025."""
     return reports.year_status_counts(tables.service_requests(spark, folder))
 
 
 def year_repeat_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Address and type pairs with more than 5 complaints in 2025, with distinct timestamps."""
     return reports.year_repeat_addresses(tables.service_requests(spark, folder))
 
 
 def recent_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The recent-requests view (last calendar year onward), registered under its name."""
     return reports.register_recent_requests(spark, tables.service_requests(spark, folder))
 
 
 def list_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored partitions with their folder paths and row counts."""
     return reports.list_partitions(tables.service_requests(spark, folder))
 
 
@@ -175,47 +203,58 @@ def list_partitions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
+    """Resume point of the loaded table: latest creation time and greatest key there."""
     return _high_water_mark(tables.service_requests(spark, folder))
 
 
 def dedupe_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per request key, the newest version."""
     return dedupe.newest_per_key(tables.service_requests(spark, folder), columns=REQUEST_COLUMNS)
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys on more than one row, with their row counts."""
     return dedupe.duplicate_keys(tables.service_requests(spark, folder))
 
 
 def distinct_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The table without exactly repeated rows."""
     return dedupe.distinct_rows(tables.service_requests(spark, folder))
 
 
 def conflicting_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys loaded in differing versions, with versions, copies, statuses and latest update."""
     return dedupe.conflicting_versions(tables.service_requests(spark, folder))
 
 
 def json_records_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetched records as the 24 data fields in text."""
     return json_records(tables.raw_records(spark, folder))
 
 
 def normalize_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetched records typed, undated ones left out."""
     return _normalize(tables.raw_records(spark, folder))
 
 
 def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetched records without a usable creation date."""
     return _rejected(tables.raw_records(spark, folder))
 
 
 def quality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The four quality counters over all fetched records, future dates judged at 2026-01-15."""
     typed = typed_records(tables.raw_records(spark, folder), keep=[])
     return quality.quality_counts(typed, ntz(QUALITY_AS_OF))
 
 
 def quality_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The four quality counters per fetching run."""
     return runs.quality_by_run(tables.raw_records(spark, folder), tables.run_requests(spark, folder))
 
 
 def quality_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per fetched record and quality rule it breaks."""
     return runs.quality_violations(tables.raw_records(spark, folder), tables.run_requests(spark, folder))
 
 
@@ -223,22 +262,27 @@ def quality_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_run_parameters(spark: SparkSession, folder: str) -> DataFrame:
+    """Effective parameters of every run request."""
     return runs.resolve_run_parameters(tables.run_requests(spark, folder))
 
 
 def fetch_repeats_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact repeats, repeated page positions and distinct keys per run."""
     return runs.fetch_repeats_by_run(tables.raw_records(spark, folder))
 
 
 def location_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per run and JSON kind of the location field."""
     return runs.location_shapes(tables.raw_records(spark, folder))
 
 
 def late_rows_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per run created at or before the previous run, with the largest delay."""
     return runs.late_rows_by_run(tables.raw_records(spark, folder), tables.run_requests(spark, folder))
 
 
 def unloaded_records_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Open, dated fetched requests missing from the loaded table."""
     return runs.unloaded_records_audit(
         tables.raw_records(spark, folder), tables.service_requests(spark, folder), tables.run_requests(spark, folder)
     )
@@ -248,21 +292,25 @@ def unloaded_records_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def initial_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Open fetched requests created from 2024-07-01 on (first-load window, no upper bound)."""
     start = lookback_start(WINDOW_RUN_TIME, 365)
     return _initial_window(_normalize(tables.raw_records(spark, folder)), start)
 
 
 def incremental_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Open fetched requests in the incremental window with the one-second skip."""
     return _incremental_window(_normalize(tables.raw_records(spark, folder)), WINDOW_CURSOR, WINDOW_RUN_TIME)
 
 
 def capped_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10,000 oldest open requests after an exact cursor, one per key."""
     typed = _normalize(tables.raw_records(spark, folder))
     columns = typed.columns
     return _capped(typed, WINDOW_CURSOR, "0", WINDOW_RUN_TIME, 10_000).select(*columns)
 
 
 def new_rows_only(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetched requests whose key the loaded table lacks."""
     typed = _normalize(tables.raw_records(spark, folder)).where(F.col("unique_key").isNotNull())
     return _new_rows_only(typed, tables.service_requests(spark, folder)).select(*typed.columns)
 
