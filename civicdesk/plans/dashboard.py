@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from civicdesk.functions.filters import DashboardFilter
 from civicdesk.operators.topk import dominant_value, grouped_counts, key_order, top_counts, top_counts_per_group
 
-# The dashboard's default state, as of its reference day.
+# The dashboard's default state, as of its default day.
 DEFAULT_AS_OF = dt.date(2025, 7, 1)
 DEFAULT_FILTER = DashboardFilter.default(DEFAULT_AS_OF)
 DEFAULT_ZIP = "10001"
