@@ -141,6 +141,13 @@ def dashboard_filter_totals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def zip_detail_by_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 most common complaint types of each saved filter's zip, ranked."""
+    return saved_filters.zip_detail_by_filter(
+        tables.service_requests(spark, folder), tables.dashboard_filters(spark, folder)
+    )
+
+
 # reports ---------------------------------------------------------------------
 
 

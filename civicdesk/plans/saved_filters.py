@@ -13,7 +13,7 @@ on the filter table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Saved filters are a settings table; above this many rows the filter side
@@ -101,3 +101,32 @@ def dashboard_filter_totals(requests: DataFrame, filters: DataFrame) -> DataFram
         .cast("bigint")
         .alias("zip_total"),
     )
+
+
+def zip_detail_by_filter(requests: DataFrame, filters: DataFrame, k: int = 10) -> DataFrame:
+    """Per saved filter naming a zip: that zip's k most common complaint types.
+
+    Uses the same cube as the headline numbers, restricted to rows whose zip
+    some filter names; the ranking window runs per filter over at most one
+    row per complaint type.
+    """
+    settings = filters.select("filter_id", "boroughs", "statuses", "date_from", "date_to", "whole_end_day", "zip")
+    side = _sized_for_broadcast(settings)
+    named_zips = (
+        settings.where(F.col("zip").isNotNull() & (F.col("zip") != "")).select(F.col("zip").alias("named_zip")).distinct()
+    )
+    located = requests.select("borough", "status", "created_date", "complaint_type", "incident_zip").join(
+        F.broadcast(named_zips.withColumnRenamed("named_zip", "incident_zip")), "incident_zip", "left_semi"
+    )
+    cube = _day_cube(located, named_zips)
+    counts = (
+        cube.join(side, _matches(cube, side) & (cube["named_zip"] == side["zip"]), "inner")
+        .groupBy("filter_id", "complaint_type")
+        .agg(F.sum("cnt").cast("bigint").alias("count"))
+    )
+    order = Window.partitionBy("filter_id").orderBy(F.col("count").desc(), F.col("complaint_type").asc_nulls_last())
+    return (
+        counts.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select("filter_id", "rank", "complaint_type", "count")
+    )
