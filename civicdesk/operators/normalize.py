@@ -61,17 +61,10 @@ def normalize_records(raw: DataFrame, keep: list[str] | None = None) -> DataFram
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """Raw records whose `created_date` is absent or unusable, unchanged."""
     fields = F.from_json(F.col("record"), "unique_key string, created_date string")
-    return (
-        raw.select("run_id", "page_offset", "record_no", "record", fields.alias("f"))
-        .where(lenient_timestamp(F.col("f.created_date")).isNull())
-        .select(
-            "run_id",
-            "page_offset",
-            "record_no",
-            F.col("f.unique_key").alias("unique_key"),
-            F.col("f.created_date").alias("created_text"),
-            "record",
-        )
+    # The generator keeps one parse per record (see `json_records`).
+    parsed = raw.select("run_id", "page_offset", "record_no", "record", F.inline(F.array(fields)))
+    return parsed.where(lenient_timestamp(F.col("created_date")).isNull()).select(
+        "run_id", "page_offset", "record_no", "unique_key", F.col("created_date").alias("created_text"), "record"
     )
 
 

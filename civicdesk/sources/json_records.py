@@ -26,8 +26,12 @@ def parsed_fields(record_col: str = "record"):
 def json_records(raw: DataFrame, keep: list[str] | None = None, record_col: str = "record") -> DataFrame:
     """One row per raw record: the `keep` columns, then the 24 fields as text."""
     keep = RECORD_COLUMNS if keep is None else keep
-    fields = parsed_fields(record_col)
-    return raw.select(*keep, *[fields.getField(name).alias(name) for name in DATA_COLUMNS])
+    # Parse once into a struct and expand it with a generator. Extracting
+    # each field from the parse expression, or filtering on a field, would
+    # otherwise let the optimizer copy the parse into every field and into
+    # pushed-down filters, parsing each record several times.
+    parsed = raw.select(*keep, parsed_fields(record_col).alias("_fields"))
+    return parsed.select(*keep, F.inline(F.array(F.col("_fields"))))
 
 
 def read_json_files(spark: SparkSession, path: str) -> DataFrame:

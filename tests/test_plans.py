@@ -81,3 +81,9 @@ def test_saved_filters_join_on_a_compact_cube(spark):
     text = formatted(jobs.dashboard_filter_totals(spark, folder("sf0.001")))
     assert "BroadcastNestedLoopJoin" in text or "BroadcastHashJoin" in text
     assert "CartesianProduct" not in text
+
+
+@pytest.mark.parametrize("name", ["normalize_records", "rejected_rows", "json_records_scan", "initial_window"])
+def test_each_record_is_parsed_once(spark, name):
+    plan = plan_of(getattr(jobs, name)(spark, folder("sf0.001")))
+    assert plan.count("from_json(") == 1
