@@ -197,3 +197,19 @@ def test_replay_grouped_equals_run_by_run(spark):
     assert len({row[0] for row in table}) == len(table)
     capped = [row for row in ledger if row[0] == 4][0]
     assert capped[4:6] == (2, True)
+
+
+def test_replay_resumes_after_a_stop(spark):
+    runs, records = _schedule(spark)
+    whole = lake_for(spark, "replay-whole")
+    expected = replay_runs(spark, whole, records, runs)
+    lake = lake_for(spark, "replay-resumed")
+    first_runs = runs.orderBy("requested_at").limit(5)
+    replay_runs(spark, lake, records, first_runs)
+    resumed = replay_runs(spark, lake, records, runs)
+
+    def ledger_rows(ledger):
+        return [tuple(r) for r in ledger.orderBy("seq").select(*LEDGER_COLUMNS).collect()]
+
+    assert ledger_rows(resumed) == ledger_rows(expected)
+    assert sorted(map(tuple, lake.read().collect())) == sorted(map(tuple, whole.read().collect()))
