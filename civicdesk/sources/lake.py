@@ -183,6 +183,10 @@ class RequestLake:
         return read_or_empty(self.spark, VERSION_SCHEMA, self.versions_path)
 
     def read(self) -> DataFrame:
+        """The current table; through the catalog when registered, so partition
+        listing comes from the catalog instead of the file system."""
+        if self.registered_table:
+            return self.spark.table(self.registered_table)
         return read_partitioned(self.spark, self.table_path)
 
     def append(self, df: DataFrame) -> None:
