@@ -27,7 +27,7 @@ from civicdesk.functions.filters import open_status
 from civicdesk.operators.dedupe import newest_per_key
 from civicdesk.operators.normalize import typed_records
 from civicdesk.operators.windows import new_rows_only
-from civicdesk.plans.ingest import reject_reason
+from civicdesk.plans.ingest import reject_reason, within_key_range
 from civicdesk.schema import RAW_RECORDS_SCHEMA, REQUEST_COLUMNS
 from civicdesk.sources.lake import RequestLake, path_exists
 
@@ -62,7 +62,8 @@ def _load_batch(spark: SparkSession, lake: RequestLake):
             if not path_exists(spark, f"{lake.rejects_path}/batch_id={batch_id}"):
                 rejects.write.mode("append").partitionBy("batch_id").parquet(lake.rejects_path)
             loadable = typed.where(F.col("reason").isNull() & open_status()).select(*REQUEST_COLUMNS)
-            fresh = new_rows_only(newest_per_key(loadable, columns=REQUEST_COLUMNS), lake.read())
+            newest = newest_per_key(loadable, columns=REQUEST_COLUMNS)
+            fresh = new_rows_only(newest, within_key_range(lake.read(), newest))
             lake.append(fresh)
         finally:
             typed.unpersist()

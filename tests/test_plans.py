@@ -87,3 +87,18 @@ def test_saved_filters_join_on_a_compact_cube(spark):
 def test_each_record_is_parsed_once(spark, name):
     plan = plan_of(getattr(jobs, name)(spark, folder("sf0.001")))
     assert plan.count("from_json(") == 1
+
+
+def test_known_key_check_is_limited_to_the_batch_key_range(spark):
+    from civicdesk.plans.ingest import within_key_range
+
+    path = f"{new_workspace(spark, 'keys')}/table"
+    rows = [{"unique_key": f"{500 + i}", "created_date": dt.datetime(2025, 1, 1 + i)} for i in range(20)]
+    write_partitioned(requests(spark, rows), path)
+    table = read_partitioned(spark, path)
+    batch = requests(spark, [{"unique_key": "505", "created_date": dt.datetime(2025, 3, 1)}, {"unique_key": "507"}])
+    limited = within_key_range(table, batch)
+    pushed = [line for line in formatted(limited).splitlines() if "PushedFilters" in line][0]
+    assert "GreaterThanOrEqual(unique_key,505)" in pushed and "LessThanOrEqual(unique_key,507)" in pushed
+    assert sorted(r.unique_key for r in limited.collect()) == ["505", "506", "507"]
+    assert within_key_range(table, batch.where("false")).count() == 0
