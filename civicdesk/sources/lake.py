@@ -94,9 +94,23 @@ def write_archive(records: DataFrame, path: str) -> None:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archive as (run_date, run_id, record)."""
-    archived = read_or_empty(spark, ARCHIVE_SCHEMA, path, fmt="text")
-    return archived.select("run_date", "run_id", F.col("value").alias("record"))
+    """The archive as (run_date, run_id, record).
+
+    The run folders are discovered rather than declared: a text table may
+    only declare its partition columns once they exist, and an archive with
+    no run filed yet has none.
+    """
+    empty = spark.createDataFrame([], ARCHIVE_SCHEMA).select("run_date", "run_id", F.col("value").alias("record"))
+    if not path_exists(spark, path):
+        return empty
+    archived = spark.read.format("text").load(path)
+    if "run_id" not in archived.columns:
+        return empty
+    return archived.select(
+        F.col("run_date").cast("date").alias("run_date"),
+        F.col("run_id").cast("bigint").alias("run_id"),
+        F.col("value").alias("record"),
+    )
 
 
 def _quoted(name: str) -> str:

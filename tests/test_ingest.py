@@ -213,3 +213,11 @@ def test_replay_resumes_after_a_stop(spark):
 
     assert ledger_rows(resumed) == ledger_rows(expected)
     assert sorted(map(tuple, lake.read().collect())) == sorted(map(tuple, whole.read().collect()))
+
+
+def test_first_run_with_nothing_fetched(spark):
+    lake = lake_for(spark)
+    ingest = Ingest(spark, lake)
+    outcome = ingest.run(raw(spark, []), RunSpec(1, RUN_TIME))
+    assert (outcome.mode, outcome.fetched, outcome.written, outcome.cursor) == ("initial", 0, 0, None)
+    assert ingest.ledger().count() == 1 and lake.read().count() == 0
