@@ -63,7 +63,7 @@ def _load_batch(spark: SparkSession, lake: RequestLake):
                 rejects.write.mode("append").partitionBy("batch_id").parquet(lake.rejects_path)
             loadable = typed.where(F.col("reason").isNull() & open_status()).select(*REQUEST_COLUMNS)
             newest = newest_per_key(loadable, columns=REQUEST_COLUMNS)
-            fresh = new_rows_only(newest, within_key_range(lake.read(), newest))
+            fresh = new_rows_only(newest, within_key_range(lake.read(), loadable))
             lake.append(fresh)
         finally:
             typed.unpersist()
