@@ -221,3 +221,21 @@ def test_first_run_with_nothing_fetched(spark):
     outcome = ingest.run(raw(spark, []), RunSpec(1, RUN_TIME))
     assert (outcome.mode, outcome.fetched, outcome.written, outcome.cursor) == ("initial", 0, 0, None)
     assert ingest.ledger().count() == 1 and lake.read().count() == 0
+
+
+def test_replay_over_odd_rows_keeps_one_row_per_key(spark):
+    from civicdesk.sources import tables
+    from tests.conftest import folder
+
+    path = folder("odd")
+    runs = tables.run_requests(spark, path)
+    lake = lake_for(spark, "replay-odd")
+    ledger = replay_runs(spark, lake, tables.raw_records(spark, path), runs).collect()
+    table = lake.read()
+    assert len(ledger) == runs.count() == len({row.run_id for row in ledger})
+    assert {row.mode for row in ledger} <= {"initial", "incremental", "failed"}
+    assert sum(row.written for row in ledger) == table.count() == table.select("unique_key").distinct().count()
+    assert table.where("unique_key IS NULL OR created_date IS NULL").count() == 0
+    assert table.where("status NOT IN ('Open', 'In Progress')").count() == 0
+    failed = [row for row in ledger if row.mode == "failed"]
+    assert failed and all(row.written == 0 and row.fetched == 0 for row in failed)
