@@ -6,9 +6,13 @@ the only things a filter looks at: borough, status, creation day (plus
 whether the row sits exactly at midnight, which matters for a range that ends
 at 00:00:00 of its last day), complaint type and, for the zips the filters
 name, the zip. The cube grows with the number of distinct days,
-types and named zips, not with the rows; the table is scanned once, and the
-cube is matched against the filters with a broadcast join after a size check
-on the filter table.
+types and named zips, not with the rows; the table is scanned once.
+
+The cube is matched against the filters with a broadcast nested-loop join.
+Only counted pieces of the filter table are broadcast: a settings table of
+up to `BROADCAST_FILTER_LIMIT` rows goes whole; a larger one is split by a
+hash of `filter_id` into pieces that are counted again (and split again if
+needed), and the cube, kept for the purpose, is matched piece by piece.
 """
 
 from __future__ import annotations
@@ -16,9 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Saved filters are a settings table; above this many rows the filter side
-# is not broadcast and Spark plans a shuffled join instead.
+# Largest number of saved filters (or named zips) broadcast in one piece.
 BROADCAST_FILTER_LIMIT = 10_000
+# Deepest re-splitting of a piece that is still too large.
+MAX_SPLIT_DEPTH = 8
 
 
 def _day_cube(requests: DataFrame, named_zips: DataFrame) -> DataFrame:
@@ -29,7 +34,8 @@ def _day_cube(requests: DataFrame, named_zips: DataFrame) -> DataFrame:
     saved filter to the cube instead of every zip in the data.
     """
     day = F.to_date("created_date")
-    tagged = requests.join(F.broadcast(named_zips), requests["incident_zip"] == named_zips["named_zip"], "left")
+    zips = F.broadcast(named_zips) if named_zips.count() <= BROADCAST_FILTER_LIMIT else named_zips
+    tagged = requests.join(zips, requests["incident_zip"] == zips["named_zip"], "left")
     return tagged.groupBy(
         "borough",
         "status",
@@ -58,21 +64,52 @@ def _matches(cube: DataFrame, filters: DataFrame) -> Column:
     return borough_ok & status_ok & range_ok
 
 
-def _sized_for_broadcast(filters: DataFrame) -> DataFrame:
-    count = filters.count()
-    return F.broadcast(filters) if count <= BROADCAST_FILTER_LIMIT else filters
+def checked_pieces(filters: DataFrame, limit: int | None = None) -> list[DataFrame]:
+    """The filter table as pieces of at most `limit` rows, each one counted."""
+    limit = BROADCAST_FILTER_LIMIT if limit is None else limit
+    pieces = []
+    pending = [(filters, 0)]
+    while pending:
+        piece, depth = pending.pop()
+        rows = piece.count()
+        if rows <= limit:
+            if rows:
+                pieces.append(piece)
+            continue
+        if depth >= MAX_SPLIT_DEPTH:
+            raise ValueError(f"cannot split {rows} saved filters into pieces of {limit}; are filter ids unique?")
+        parts = 2 * -(-rows // limit)
+        bucket = F.pmod(F.xxhash64(F.col("filter_id"), F.lit(depth)), F.lit(parts))
+        pending.extend((piece.where(bucket == part), depth + 1) for part in range(parts))
+    return pieces
+
+
+def _matched(cube: DataFrame, settings: DataFrame, extra=None) -> DataFrame:
+    """Cube rows joined to every filter they match, one counted piece at a time."""
+    pieces = checked_pieces(settings)
+    if len(pieces) > 1:
+        cube = cube.persist()
+    matched = None
+    for piece in pieces:
+        side = F.broadcast(piece)
+        condition = _matches(cube, side) if extra is None else _matches(cube, side) & extra(cube, side)
+        joined = cube.join(side, condition, "inner")
+        matched = joined if matched is None else matched.unionByName(joined)
+    if matched is None:
+        return cube.join(settings, F.lit(False), "inner")
+    return matched
+
+
+def _named_zips(settings: DataFrame) -> DataFrame:
+    return settings.where(F.col("zip").isNotNull() & (F.col("zip") != "")).select(F.col("zip").alias("named_zip")).distinct()
 
 
 def dashboard_filter_totals(requests: DataFrame, filters: DataFrame) -> DataFrame:
     """Per saved filter: total matches, top complaint type and count, zip total."""
     settings = filters.select("filter_id", "boroughs", "statuses", "date_from", "date_to", "whole_end_day", "zip")
-    side = _sized_for_broadcast(settings)
-    named_zips = (
-        settings.where(F.col("zip").isNotNull() & (F.col("zip") != "")).select(F.col("zip").alias("named_zip")).distinct()
-    )
-    cube = _day_cube(requests.select("borough", "status", "created_date", "complaint_type", "incident_zip"), named_zips)
+    cube = _day_cube(requests.select("borough", "status", "created_date", "complaint_type", "incident_zip"), _named_zips(settings))
     by_type = (
-        cube.join(side, _matches(cube, side), "inner")
+        _matched(cube, settings)
         .groupBy("filter_id", "complaint_type")
         .agg(
             F.sum("cnt").alias("cnt"),
@@ -111,16 +148,13 @@ def zip_detail_by_filter(requests: DataFrame, filters: DataFrame, k: int = 10) -
     row per complaint type.
     """
     settings = filters.select("filter_id", "boroughs", "statuses", "date_from", "date_to", "whole_end_day", "zip")
-    side = _sized_for_broadcast(settings)
-    named_zips = (
-        settings.where(F.col("zip").isNotNull() & (F.col("zip") != "")).select(F.col("zip").alias("named_zip")).distinct()
-    )
+    named_zips = _named_zips(settings)
     located = requests.select("borough", "status", "created_date", "complaint_type", "incident_zip").join(
-        F.broadcast(named_zips.withColumnRenamed("named_zip", "incident_zip")), "incident_zip", "left_semi"
+        named_zips.withColumnRenamed("named_zip", "incident_zip"), "incident_zip", "left_semi"
     )
     cube = _day_cube(located, named_zips)
     counts = (
-        cube.join(side, _matches(cube, side) & (cube["named_zip"] == side["zip"]), "inner")
+        _matched(cube, settings, lambda c, f: c["named_zip"] == f["zip"])
         .groupBy("filter_id", "complaint_type")
         .agg(F.sum("cnt").cast("bigint").alias("count"))
     )

@@ -118,3 +118,24 @@ def test_render_with_a_persisted_frame_equals_separate_queries(spark):
     separate = dashboard.render_dashboard(table, persist=False)
     for name in shared:
         assert sorted(map(tuple, shared[name].collect())) == sorted(map(tuple, separate[name].collect())), name
+
+
+def test_saved_filters_split_into_counted_pieces_give_the_same_totals(spark):
+    from civicdesk.plans import saved_filters
+    from civicdesk.sources.tables import dashboard_filters, service_requests
+    from tests.conftest import folder
+
+    table = service_requests(spark, folder("sf0.001"))
+    filters = dashboard_filters(spark, folder("sf0.001"))
+    whole = sorted(map(tuple, saved_filters.dashboard_filter_totals(table, filters).collect()))
+    limit = saved_filters.BROADCAST_FILTER_LIMIT
+    pieces = saved_filters.checked_pieces(filters, 7)
+    assert all(piece.count() <= 7 for piece in pieces) and sum(piece.count() for piece in pieces) == filters.count()
+    try:
+        saved_filters.BROADCAST_FILTER_LIMIT = 7
+        split = sorted(map(tuple, saved_filters.dashboard_filter_totals(table, filters).collect()))
+        detail = sorted(map(tuple, saved_filters.zip_detail_by_filter(table, filters).collect()))
+    finally:
+        saved_filters.BROADCAST_FILTER_LIMIT = limit
+    assert split == whole
+    assert detail == sorted(map(tuple, saved_filters.zip_detail_by_filter(table, filters).collect()))
