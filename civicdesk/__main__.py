@@ -18,6 +18,7 @@ from civicdesk.session import build_session
 
 
 def job_names() -> list[str]:
+    """Names of the runnable jobs."""
     return sorted(
         name
         for name, value in vars(jobs).items()
@@ -26,6 +27,7 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments and run one job."""
     parser = argparse.ArgumentParser(prog="civicdesk", description="Run a service-request job over a folder of tables.")
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("folder", nargs="?", help="folder holding the input tables")

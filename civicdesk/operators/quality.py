@@ -27,6 +27,7 @@ def rule_flags(run_time: Column, band: tuple[float, float] = CITY_LATITUDE_BAND)
 
 
 def quality_aggregates(run_time: Column, band: tuple[float, float] = CITY_LATITUDE_BAND) -> list[Column]:
+    """The counters as aggregate Columns; future dates are judged against `run_time`."""
     flags = rule_flags(run_time, band)
     return [
         F.count(F.lit(1)).alias("rows"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 
 def key_order(keys: list[str]) -> list[Column]:
+    """Ascending order of the keys with nulls last."""
     return [F.col(key).asc_nulls_last() for key in keys]
 
 

@@ -90,6 +90,7 @@ class KnownKeys:
         return merged
 
     def add(self, keys: DataFrame) -> None:
+        """Add a batch's keys to the set."""
         self.pieces.append(keys.select("unique_key"))
         if len(self.pieces) > self.merge_every:
             self.pieces = [self._union().repartition("unique_key").checkpoint(eager=True)]
@@ -148,6 +149,7 @@ class Replay:
         }
 
     def run(self, raw: DataFrame, runs: DataFrame) -> DataFrame:
+        """Replay every run not yet in the ledger; returns the ledger."""
         self.prepare(raw, runs)
         ingest = self.ingest
         committed = {row.run_id for row in ingest.ledger().select("run_id").collect()}
@@ -184,6 +186,7 @@ class Replay:
         return ingest.ledger()
 
     def single(self, seq: int, spec: RunSpec, cursor: Cursor | None) -> RunOutcome:
+        """Run one schedule entry alone, with the same steps as a single ingest run."""
         fetched, rejected = self.counts.get(spec.run_id, (0, 0))
         if fetched - rejected == 0:
             mode = "initial" if spec.force or cursor is None else "incremental"

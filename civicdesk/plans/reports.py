@@ -36,14 +36,17 @@ DEFAULT_AS_OF = dt.date(2026, 1, 15)
 
 
 def in_year(table: DataFrame, year: str) -> DataFrame:
+    """Rows of one year's partitions (year compared as stored text)."""
     return table.where(F.col("year") == F.lit(year))
 
 
 def in_month(table: DataFrame, year: str, month: str) -> DataFrame:
+    """Rows of one month's partition (year and month compared as stored text)."""
     return table.where((F.col("year") == F.lit(year)) & (F.col("month") == F.lit(month)))
 
 
 def total_records(table: DataFrame) -> DataFrame:
+    """One row: every row of the table, repeats and null keys included."""
     return table.agg(F.count(F.lit(1)).alias("total_records"))
 
 
@@ -58,25 +61,30 @@ def month_sample(table: DataFrame, year: str = DEFAULT_YEAR, month: str = DEFAUL
 
 
 def month_count(table: DataFrame, year: str = DEFAULT_YEAR, month: str = DEFAULT_MONTH) -> DataFrame:
+    """One row: the rows of one month's partition."""
     return in_month(table, year, month).agg(F.count(F.lit(1)).alias("count"))
 
 
 def year_top_complaint_types(table: DataFrame, year: str = DEFAULT_YEAR, k: int = 10) -> DataFrame:
+    """The k most common complaint types of one year; a null type is a group."""
     return top_counts(in_year(table, year), ["complaint_type"], k, count_col="total_complaints")
 
 
 def year_borough_counts(table: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
+    """Rows per borough of one year, null left out, largest first."""
     rows = in_year(table, year).where(F.col("borough").isNotNull())
     counts = grouped_counts(rows, ["borough"], count_col="total_complaints")
     return counts.orderBy(F.col("total_complaints").desc(), F.col("borough").asc())
 
 
 def year_top_zips(table: DataFrame, year: str = DEFAULT_YEAR, k: int = 15) -> DataFrame:
+    """The k busiest zips of one year, null zips left out."""
     rows = in_year(table, year).where(F.col("incident_zip").isNotNull())
     return top_counts(rows, ["incident_zip"], k, count_col="total_complaints")
 
 
 def year_status_counts(table: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
+    """Rows per status of one year, largest first; a null status is a group."""
     counts = grouped_counts(in_year(table, year), ["status"])
     return counts.orderBy(F.col("count").desc(), *key_order(["status"]))
 

@@ -8,6 +8,7 @@ from civicdesk.schema import TABLE_SCHEMAS
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a table's Parquet file or folder inside `folder`."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -20,16 +21,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def service_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The loaded request table of `folder`."""
     return read_table(spark, folder, "service_requests")
 
 
 def raw_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The fetched records of `folder`."""
     return read_table(spark, folder, "raw_records")
 
 
 def run_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The run requests of `folder`."""
     return read_table(spark, folder, "run_requests")
 
 
 def dashboard_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved dashboard filters of `folder`."""
     return read_table(spark, folder, "dashboard_filters")

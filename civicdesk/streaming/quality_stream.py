@@ -30,6 +30,7 @@ RESULT_SCHEMA = T.StructType(
 
 
 def quality_counters(source: DataFrame, runs: DataFrame) -> DataFrame:
+    """Streaming aggregation of the quality counters per run."""
     typed = typed_records(source, keep=["run_id"]).join(run_clock(runs), "run_id", "left")
     return typed.groupBy("run_id").agg(
         *quality_aggregates(F.col("run_time")), F.max(F.col("run_time").isNotNull()).alias("timed")
@@ -54,6 +55,7 @@ def _write_result(path: str):
 
 
 def start_quality_stream(source: DataFrame, runs: DataFrame, checkpoint: str, result_path: str) -> StreamingQuery:
+    """Start the counters stream; it stops once no new input remains."""
     return (
         quality_counters(source, runs)
         .writeStream.outputMode("complete")
@@ -75,5 +77,6 @@ def read_quality_result(spark: SparkSession, result_path: str) -> DataFrame:
 
 
 def stream_run_quality(spark: SparkSession, source: DataFrame, runs: DataFrame, checkpoint: str, result_path: str) -> DataFrame:
+    """Drain all new input through the counters stream and return the latest counters."""
     start_quality_stream(source, runs, checkpoint, result_path).awaitTermination()
     return read_quality_result(spark, result_path)
