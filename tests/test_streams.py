@@ -63,3 +63,16 @@ def test_stream_quality_equals_batch_counts_after_restart(spark):
     assert sorted(map(tuple, result.collect())) == expected
     assert [r for r in expected if r[0] == 1][0][5] == 4
     assert [r for r in expected if r[0] == 2][0][5] is None
+
+
+def test_a_replayed_micro_batch_adds_nothing(spark):
+    from civicdesk.streaming.ingest_stream import _load_batch
+
+    lake = RequestLake(spark, f"{new_workspace(spark, 'replayed-batch')}/lake")
+    batch = _parts(spark)[0]
+    handle = _load_batch(spark, lake)
+    handle(batch, 0)
+    first = sorted(map(tuple, lake.read().collect()))
+    handle(batch, 0)
+    assert sorted(map(tuple, lake.read().collect())) == first and len(first) == 6
+    assert spark.read.parquet(lake.rejects_path).count() == 1
