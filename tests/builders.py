@@ -1,4 +1,4 @@
-"""Small hand-built inputs for tests."""
+"""Small hand-built inputs for tests; every record built here is made up for the tests."""
 
 from __future__ import annotations
 
