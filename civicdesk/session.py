@@ -7,6 +7,7 @@ be shared storage so a lost executor or a restarted driver still sees them.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,13 +35,20 @@ def build_session(master: str | None = None, app_name: str = "civicdesk", conf:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder for job state, from `spark.checkpoint.dir`."""
+    """The cluster's shared folder for job state, from `spark.checkpoint.dir`.
+
+    Only a session whose master is `local` may leave it unset: driver and tasks
+    then share one machine, and a new temporary folder serves.
+    """
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder:
             spark.sparkContext.setCheckpointDir(folder)
             folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="civicdesk-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage before running jobs that write files"
