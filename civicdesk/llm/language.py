@@ -17,7 +17,6 @@ to the language first in order. Without labelled rows every text is `und`.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -31,37 +30,48 @@ LONGEST_GRAM = 4
 UNDETERMINED = "und"
 
 _WORD = r"\p{L}[\p{L}\p{M}]*"
+_WORDS = regex.compile(_WORD).findall
 _UNSEEN = -7.0 * np.log(10)
 _SLICE = 1 << 20
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 500_000
 
 
-@dataclass
 class LanguageModel:
-    """Log frequencies per language of known words, and of n-grams with word ends marked by spaces."""
+    """Log frequencies per language of known words, and of n-grams with word ends marked by spaces.
 
-    languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
-    _rows: dict[str, int] = field(default_factory=dict, repr=False)
-    _table: list[np.ndarray] = field(default_factory=list, repr=False)
+    `words` and `grams` give a key's row in `table`, which has a column per language.
+    """
+
+    def __init__(self, languages: list[str], words: dict[str, int], grams: dict[str, int], table: np.ndarray) -> None:
+        self.languages, self.words, self.grams, self.table = languages, words, grams, table
+        self._rows: dict[str, int] = {}
+        self._scores = np.zeros((_REMEMBERED_WORDS, len(languages)))
+
+    def __reduce__(self):
+        return LanguageModel, (self.languages, self.words, self.grams, self.table)
 
     def word_scores(self, word: str) -> np.ndarray:
         """Log score of a lower-case word in every language."""
-        known = self.words.get(word)
-        if known is not None:
-            return known
-        padded = f" {word} "
+        if word in self.words:
+            return self.table[self.words[word]]
+        padded, grams = f" {word} ", self.grams
         for n in range(min(LONGEST_GRAM, len(padded)), 0, -1):
-            found = [self.grams[g] for i in range(len(padded) - n + 1) if (g := padded[i : i + n]) in self.grams]
+            found = [grams[g] for i in range(len(padded) - n + 1) if (g := padded[i : i + n]) in grams]
             if found:
-                return np.mean(found, axis=0)
+                return self.table.take(found, axis=0).sum(axis=0) / len(found)
         return np.full(len(self.languages), _UNSEEN)
 
-    def _row(self, word: str) -> int:
-        row = self._rows[word] = len(self._table)
-        self._table.append(self.word_scores(word))
-        return row
+    def _remember(self, words: list[str]) -> None:
+        """Score new words; forget all earlier ones where they would not fit."""
+        new = set(words).difference(self._rows)
+        if len(self._rows) + len(new) > len(self._scores):
+            self._rows.clear()
+            new = set(words)
+            if len(new) > len(self._scores):
+                self._scores = np.zeros((2 * len(new), len(self.languages)))
+        for word in new:
+            row = self._rows[word] = len(self._rows)
+            self._scores[row] = self.word_scores(word)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The best language of a whole text, and its share of the languages' mean word probabilities."""
@@ -69,18 +79,11 @@ class LanguageModel:
             return UNDETERMINED, 0.0
         total, count = np.zeros(len(self.languages)), 0
         for at in range(0, len(text), _SLICE):
-            words = regex.findall(_WORD, text[at : at + _SLICE].lower())
-            if not words:
-                continue
-            if len(self._table) > _REMEMBERED_WORDS:
-                self._rows.clear()
-                self._table.clear()
-            rows = self._rows
-            at_rows = [rows[w] if w in rows else self._row(w) for w in words]
-            uses = np.bincount(at_rows)
-            seen = np.flatnonzero(uses)
-            total += uses[seen] @ np.array([self._table[i] for i in seen])
-            count += len(words)
+            words = _WORDS(text[at : at + _SLICE].lower())
+            if words:
+                self._remember(words)
+                total += self._scores.take([*map(self._rows.__getitem__, words)], axis=0).sum(axis=0)
+                count += len(words)
         if not count:
             return UNDETERMINED, 0.0
         mean = total / count
@@ -96,12 +99,18 @@ def _frequencies(counts: DataFrame, entries: int) -> list:
     return kept.select("lang", "key", "share").collect()
 
 
-def _table(rows: list, languages: list[str]) -> dict[str, np.ndarray]:
-    at = {name: i for i, name in enumerate(languages)}
-    table: dict[str, np.ndarray] = {}
-    for lang, key, share in rows:
-        table.setdefault(key, np.full(len(languages), _UNSEEN))[at[lang]] = max(share, _UNSEEN)
-    return table
+def _model(languages: list[str], words: list, grams: list) -> LanguageModel:
+    column = {name: i for i, name in enumerate(languages)}
+    tables: list[dict[str, int]] = [{}, {}]
+    keys = [(rows, lang, key, share) for rows, entries in zip(tables, (words, grams)) for lang, key, share in entries]
+    scores = np.full((len(keys), len(languages)), _UNSEEN)
+    used = 0
+    for rows, lang, key, share in keys:
+        if key not in rows:
+            rows[key] = used
+            used += 1
+        scores[rows[key], column[lang]] = max(share, _UNSEEN)
+    return LanguageModel(languages, *tables, scores[:used])
 
 
 def train(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, entries: int = TABLE_ENTRIES) -> LanguageModel:
@@ -109,7 +118,7 @@ def train(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, entries
     usable = labelled.where("text is not null and lang is not null").select("text", "lang")
     sizes = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([], {}, {})
+        return _model([], [], [])
     share = F.lit(1.0)
     for lang, size in sizes.items():
         share = F.when(F.col("lang") == lang, min(1.0, sample_documents / size)).otherwise(share)
@@ -124,7 +133,7 @@ def train(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, entries
         .agg(F.sum("n").alias("n"))
     )
     languages = sorted(sizes)
-    model = LanguageModel(languages, _table(_frequencies(counts, entries), languages), _gram_table(grams, entries, languages))
+    model = _model(languages, _frequencies(counts, entries), _frequencies(grams.where("key != ' '"), entries))
     counts.unpersist()
     return model
 
@@ -133,10 +142,6 @@ def _piece(padded: Column, n: int):
     return lambda at: F.substring(padded, at, F.lit(n))
 
 
-def _gram_table(grams: DataFrame, entries: int, languages: list[str]) -> dict[str, np.ndarray]:
-    return _table(_frequencies(grams.where("key != ' '"), entries), languages)
-
-
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """The documents with `lang_pred` and `score` (0 to 1); columns of these names are replaced."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
