@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicdesk.llm import language, mixing
+from civicdesk.llm import decontaminate, language, mixing
 from civicdesk.sources.tables import read_table
 
 
@@ -32,3 +32,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language.identify(documents.select("doc_id", "text"), model).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score"
     )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in passages of benchmark items, and the items' digest."""
+    found = decontaminate.benchmark_overlap(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        decontaminate.contaminated().alias("contaminated"),
+    )
