@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicdesk.llm import decontaminate, language, mixing
+from civicdesk.llm import decontaminate, language, mixing, neardup
 from civicdesk.sources.tables import read_table
 
 
@@ -45,3 +45,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         decontaminate.contaminated().alias("contaminated"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the component of near copies it belongs to; the smallest id of each is kept."""
+    found = neardup.near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, similarity_percent=85)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
