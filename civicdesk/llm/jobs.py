@@ -7,12 +7,22 @@ message.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicdesk.llm import decontaminate, language, mixing, neardup
+from civicdesk.llm import decontaminate, language, mixing, neardup, tokens
 from civicdesk.sources.tables import read_table
 
+END_ID = 2
+
+
+def tokenizer_definition(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
+    """A tokenizer's JSON, from `folder` or else the folder that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words the mix takes from every document, with its source's size and target."""
@@ -51,3 +61,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the component of near copies it belongs to; the smallest id of each is kept."""
     found = neardup.near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, similarity_percent=85)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document into token files, and read each one's place, length and checksum back from them."""
+    segments = tokens.write_tokens(read_table(spark, folder, "documents"), tokenizer_definition(), END_ID)
+    return tokens.read_token_digests(segments)
