@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicdesk.llm import decontaminate, language, mixing, neardup, tokens
+from civicdesk.llm import decontaminate, language, mixing, neardup, tokens, warc
 from civicdesk.sources.tables import read_table
 
 END_ID = 2
@@ -67,3 +67,10 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document into token files, and read each one's place, length and checksum back from them."""
     segments = tokens.write_tokens(read_table(spark, folder, "documents"), tokenizer_definition(), END_ID)
     return tokens.read_token_digests(segments)
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page as a WARC record, and describe the records read back through the index."""
+    captures = warc.write_archives(read_table(spark, folder, "pages"))
+    found = warc.read_archives(warc.write_index(captures))
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
