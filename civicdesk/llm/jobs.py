@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicdesk.llm import decontaminate, language, mixing, neardup, tokens, warc
+from civicdesk.llm import decontaminate, language, mixing, nearest, neardup, tokens, warc
 from civicdesk.sources.tables import read_table
 
 END_ID = 2
@@ -74,3 +74,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     captures = warc.write_archives(read_table(spark, folder, "pages"))
     found = warc.read_archives(warc.write_index(captures))
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 largest inner products of every hundredth vector with all others."""
+    return nearest.largest_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
