@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicdesk.llm import decontaminate, language, mixing, nearest, neardup, tokens, warc
+from civicdesk.llm import chat, decontaminate, language, mixing, nearest, neardup, tokens, warc
 from civicdesk.sources.tables import read_table
 
 END_ID = 2
@@ -79,3 +79,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def largest_products(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 largest inner products of every hundredth vector with all others."""
     return nearest.largest_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def chat_formatting(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message of every conversation with its repaired role and its part of the rendered text."""
+    return chat.format_conversations(read_table(spark, folder, "conversations"))
