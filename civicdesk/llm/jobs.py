@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicdesk.llm import chat, decontaminate, language, mixing, nearest, neardup, tokens, warc
+from civicdesk.llm import chat, decontaminate, language, mixing, nearest, neardup, suffix_tree, tokens, warc
 from civicdesk.sources.tables import read_table
 
 END_ID = 2
@@ -84,3 +84,10 @@ def largest_products(spark: SparkSession, folder: str) -> DataFrame:
 def chat_formatting(spark: SparkSession, folder: str) -> DataFrame:
     """Every message of every conversation with its repaired role and its part of the rendered text."""
     return chat.format_conversations(read_table(spark, folder, "conversations"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a suffix tree and under word frequencies, learned from six sevenths."""
+    scored = suffix_tree.score_documents(read_table(spark, folder, "documents"), _fold(7) != 2)
+    columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), *columns)
