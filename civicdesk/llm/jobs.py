@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicdesk.llm import chat, decontaminate, language, mixing, nearest, neardup, suffix_tree, tokens, warc
+from civicdesk.llm import chat, decontaminate, language, mixing, nearest, neardup, repeats, suffix_tree, tokens, warc
 from civicdesk.sources.tables import read_table
 
 END_ID = 2
@@ -91,3 +91,9 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = suffix_tree.score_documents(read_table(spark, folder, "documents"), _fold(7) != 2)
     columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), *columns)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once strings of 50 bytes that an earlier one holds are removed."""
+    left = repeats.without_repeats(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

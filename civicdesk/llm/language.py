@@ -142,14 +142,15 @@ def _piece(padded: Column, n: int):
     return lambda at: F.substring(padded, at, F.lit(n))
 
 
-def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents with `lang_pred` and `score` (0 to 1); columns of these names are replaced."""
+def identify(documents: DataFrame, model: LanguageModel, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """The documents with the predicted language and its score (0 to 1); columns of these names are replaced."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("language string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([shared.value.predict(text) for text in texts], columns=["lang_pred", "score"])
+            yield pd.DataFrame([shared.value.predict(text) for text in texts], columns=["language", "score"])
 
-    predicted = documents.withColumn("__language", predict("text"))
-    return predicted.withColumns({name: F.col(f"__language.{name}") for name in ("lang_pred", "score")}).drop("__language")
+    predicted = documents.withColumn("__predicted", predict("text"))
+    fields = zip(names, ("language", "score"))
+    return predicted.withColumns({name: F.col(f"__predicted.{field}") for name, field in fields}).drop("__predicted")

@@ -97,6 +97,14 @@ def _hash_spans(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(out)
 
 
+def byte_hashes(raw: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the `length` bytes from each place on, as they are."""
+    powers, inverse = _BYTE_POWERS.upto(len(raw) + 1)
+    sums = np.zeros(len(raw) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[raw] * powers[: len(raw)], out=sums[1:])
+    return mix((sums[places + length] - sums[places]) * inverse[places])
+
+
 def hashed_words(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word of a text column, and each text's offsets in them.
 

@@ -24,8 +24,8 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without letters and those that resemble no learned language more than the others."""
-    found = language.identify(docs, language.train(docs))
-    kept = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
+    found = language.identify(docs, language.train(docs), names=("__language", "__score"))
+    kept = (F.col("__language") != language.UNDETERMINED) & (F.col("__score") >= LEAST_LANGUAGE_SCORE)
     return found.where(kept).select(docs.columns)
 
 
