@@ -43,7 +43,7 @@ LEAST_SHARE = 1e-4
 LEAST_DIVERGENCE = 0.02
 PARENT_WEIGHT = 50.0
 DISCOUNT = 0.75
-CHUNK_TEXT = 12 << 20
+CHUNK_TEXT = 6 << 20
 BUCKET_TEXT = 48 << 20
 
 _WORDS = "words array<string>, counts array<long>"
@@ -183,7 +183,9 @@ class SuffixTree:
             seen = np.bincount((keys[own] >> np.uint64(48)).astype(np.int64), counts[own], n_symbols)
             shares, parent = seen / seen.sum(), rows[shorter]
             used = shares > 0
-            if (shares[used] * np.log2(shares[used] / parent[used])).sum() >= LEAST_DIVERGENCE:
+            # Counts that differ by chance alone diverge by about 0.7 bits per symbol and occurrence.
+            chance = 2 * used.sum() / seen.sum()
+            if (shares[used] * np.log2(shares[used] / parent[used])).sum() >= LEAST_DIVERGENCE + chance:
                 rows[context] = (seen + PARENT_WEIGHT * parent) / (seen.sum() + PARENT_WEIGHT)
         self.states = np.array(sorted(rows), dtype=np.uint64)
         self.chances = np.log10(np.array([rows[key] for key in self.states.tolist()], dtype=np.float32))
