@@ -48,7 +48,7 @@ BACKFILL_LOOKBACK_DAYS = 730
 
 
 def _filtered(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.filtered_requests(tables.service_requests(spark, folder))
+    return dashboard.filtered_requests(tables.service_requests(spark, folder), prune_partitions=True)
 
 
 # dashboard -------------------------------------------------------------------
@@ -396,18 +396,23 @@ def partitioned_write_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 # streams -------------------------------------------------------------------------
 
 
+def _file_or_folder(folder: str) -> str:
+    """The fetched records as a pattern, which a stream reads both as one file and as a folder of parts."""
+    return tables.table_path(folder, "raw_records")[:-1] + "[t]"
+
+
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the fetched records into a fresh lake until none are new; the table."""
     workspace = new_workspace(spark, "stream-ingest")
     lake = RequestLake(spark, f"{workspace}/lake")
-    source = raw_record_stream(spark, folder, file_glob="raw_records.parquet")
+    source = raw_record_stream(spark, _file_or_folder(folder))
     return streaming_ingest(spark, lake, source, f"{workspace}/checkpoint")
 
 
 def stream_run_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counters per run, kept over a stream of the fetched records."""
     workspace = new_workspace(spark, "stream-quality")
-    source = raw_record_stream(spark, folder, file_glob="raw_records.parquet")
+    source = raw_record_stream(spark, _file_or_folder(folder))
     return streaming_quality(
         spark, source, tables.run_requests(spark, folder), f"{workspace}/checkpoint", f"{workspace}/result"
     )

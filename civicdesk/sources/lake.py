@@ -166,6 +166,7 @@ class RequestLake:
         self.rejects_path = f"{self.root}/rejects"
         self.archive_path = f"{self.root}/archive"
         self.ledger_path = f"{self.root}/ledger"
+        self.pending_path = f"{self.root}/pending"
         self.versions_path = f"{self.root}/versions"
         self.work_path = f"{self.root}/work"
         self.registered_table: str | None = None

@@ -10,6 +10,8 @@ state without counting any arrival twice.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,7 +51,9 @@ def _write_result(path: str):
             "invalid_lat_lng",
             F.when(F.col("timed"), F.col("future_dates")).alias("future_dates"),
         )
-        result.write.mode("append").parquet(f"{path}/batch_id={batch_id}")
+        # A replayed batch writes a later attempt, and readers take the latest.
+        attempt = f"{time.time_ns():020d}"
+        result.write.parquet(f"{path}/batch_id={batch_id}/attempt={attempt}")
 
     return handle
 
@@ -70,10 +74,10 @@ def read_quality_result(spark: SparkSession, result_path: str) -> DataFrame:
     """The counters of the latest completed trigger."""
     if not path_exists(spark, result_path):
         return spark.createDataFrame([], RESULT_SCHEMA)
-    with_batch = T.StructType([*RESULT_SCHEMA.fields, T.StructField("batch_id", T.LongType(), True)])
+    with_batch = T.StructType([*RESULT_SCHEMA.fields, T.StructField("batch_id", T.LongType(), True), T.StructField("attempt", T.StringType(), True)])
     batches = spark.read.schema(with_batch).parquet(result_path)
-    latest = batches.agg(F.max("batch_id").alias("latest"))
-    return batches.join(F.broadcast(latest), batches["batch_id"] == latest["latest"]).select(*RESULT_SCHEMA.fieldNames())
+    latest = batches.agg(F.max(F.struct("batch_id", "attempt")).alias("latest"))
+    return batches.join(F.broadcast(latest), F.struct("batch_id", "attempt") == F.col("latest")).select(*RESULT_SCHEMA.fieldNames())
 
 
 def stream_run_quality(spark: SparkSession, source: DataFrame, runs: DataFrame, checkpoint: str, result_path: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
 
 from civicdesk.operators.normalize import normalize_records
 from civicdesk.operators.windows import after_cursor, incremental_window
@@ -72,19 +74,38 @@ def test_busy_day_loads_the_oldest_first(spark):
     assert keys(lake.read()) == [f"k{i:03d}" for i in range(15)]
 
 
-def test_stop_between_append_and_ledger_adds_no_duplicates(spark):
+@pytest.mark.parametrize("appended", [0, 3, 8])
+@pytest.mark.parametrize("cap", [None, 5])
+def test_run_stopped_while_appending_is_completed(spark, monkeypatch, appended, cap):
+    batch, spec = raw(spark, day_records(8)), RunSpec(1, RUN_TIME, max_records=cap)
+    whole = lake_for(spark, "unstopped")
+    expected = Ingest(spark, whole).run(batch, spec)
+
+    lake = lake_for(spark)
+    append = lake.append
+
+    def stop(rows):
+        append(rows.orderBy("created_date").limit(appended))
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(lake, "append", stop)
+    with pytest.raises(KeyboardInterrupt):
+        Ingest(spark, lake).run(batch, spec)
+    monkeypatch.setattr(lake, "append", append)
+    outcome = Ingest(spark, lake).run(batch, spec)
+    assert keys(lake.read()) == keys(whole.read())
+    assert (outcome.fetched, outcome.written, outcome.cursor) == (8, expected.written, expected.cursor)
+    assert Ingest(spark, lake).ledger().collect() == Ingest(spark, whole).ledger().collect()
+
+
+def test_forced_drain_loads_its_whole_window_and_keeps_the_cursor(spark):
     lake = lake_for(spark)
     ingest = Ingest(spark, lake)
-    batch = raw(spark, day_records(8))
-    spec = RunSpec(1, RUN_TIME)
-    landed = ingest.archive(batch, spec)
-    loadable, _, _ = ingest.type_and_reject(landed, spec.run_id)
-    ingest.load(loadable, spec, None)  # appended, but the ledger row never written
-    assert ingest.ledger().count() == 0
-    outcome = ingest.run(batch, spec)
-    table = lake.read()
-    assert table.count() == table.select("unique_key").distinct().count() == 8
-    assert outcome.written == 0 and ingest.ledger().count() == 1
+    first = ingest.run(raw(spark, day_records(2, start=dt.datetime(2025, 3, 20, 8, 0, 0), prefix="new")), RunSpec(1, RUN_TIME))
+    older = raw(spark, day_records(6, start=dt.datetime(2024, 6, 1, 8, 0, 0), prefix="old"))
+    outcomes = ingest.drain(older, RunSpec(2, RUN_TIME, force=True, max_records=2, lookback_days=730))
+    assert [outcome.written for outcome in outcomes] == [2, 2, 2, 0]
+    assert lake.read().count() == 8 and ingest.resume_cursor() == first.cursor
 
 
 def test_backfill_adds_only_older_rows_and_keeps_the_cursor(spark):

@@ -7,6 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from civicdesk.functions import parsing
 from civicdesk.functions.parsing import lenient_date, lenient_double, lenient_timestamp, record_member_kind
 from civicdesk.operators.normalize import normalize_records, rejected_rows, typed_records
 from civicdesk.sources.json_records import json_records
@@ -109,3 +110,10 @@ def test_normalize_and_reject_partition_every_record_once(spark):
     first = [r for r in kept if r.unique_key == "1"][0]
     assert (first.year, first.month, first.latitude) == ("2025", "02", 40.7)
     assert typed_records(batch).count() == 5
+
+
+def test_a_trailing_line_break_is_not_accepted(spark):
+    row = spark.createDataFrame([("2025-02-21\n", "40.7\n")], "t string, d string").select(
+        parsing.lenient_timestamp("t"), parsing.lenient_double("d"), parsing.lenient_date("t")
+    )
+    assert tuple(row.first()) == (None, None, None)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from civicdesk import jobs
 from civicdesk.plans.runs import quality_by_run
 from civicdesk.schema import RUN_REQUESTS_SCHEMA
 from civicdesk.session import new_workspace
@@ -76,3 +77,26 @@ def test_a_replayed_micro_batch_adds_nothing(spark):
     handle(batch, 0)
     assert sorted(map(tuple, lake.read().collect())) == first and len(first) == 6
     assert spark.read.parquet(lake.rejects_path).count() == 1
+
+
+def test_streams_read_a_file_and_a_folder_of_parts_alike(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    parts = _parts(spark)
+    whole = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    for name in ("one", "many"):
+        (tmp_path / name).mkdir()
+    whole.repartition(3).write.parquet(str(tmp_path / "many/raw_records.parquet"))
+    pq.write_table(whole.toArrow(), tmp_path / "one/raw_records.parquet")
+    loaded = [sorted(row.unique_key for row in jobs.stream_ingest(spark, str(tmp_path / name)).collect()) for name in ("one", "many")]
+    assert loaded[0] == loaded[1] == ["0", "1", "2", "3", "4", "5", "7", "8"]
+
+
+def test_a_replayed_quality_batch_leaves_one_row_per_run(spark):
+    from civicdesk.streaming.quality_stream import _write_result, read_quality_result
+
+    path = f"{new_workspace(spark, 'replayed-quality')}/result"
+    counters = spark.createDataFrame([(1, 5, 0, 0, 0, 0, True)], "run_id long, rows long, null_unique_key long, null_created_date long, invalid_lat_lng long, future_dates long, timed boolean")
+    for _ in range(2):
+        _write_result(path)(counters, 0)
+    assert read_quality_result(spark, path).count() == 1
