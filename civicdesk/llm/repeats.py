@@ -5,12 +5,15 @@ whose offset modulo `PERIOD` is in `COVER`. Any two places, however they are
 aligned, have a common shift below `PERIOD` that puts both in the cover, so two
 equal strings of `SPAN` bytes always share a named string of `NAME` bytes.
 Names are sorted, and names next to each other compared, to find those that
-more than one document holds. Only suffixes with such a name within reach can
+more than one document holds. Short names will do there, as a chance match
+only adds a place to look at. Only suffixes with such a name within reach can
 start a repeated string. These are named over all `SPAN` bytes, merged in a
 second sort, and compared again for the document with the smallest id.
 
 A chunk of documents sends each different name once, with the smallest id that
-holds it there, so a passage that very many documents share is no hot key.
+holds it there, so a passage that very many documents share is no hot key. The
+texts themselves are never shuffled: they are written once, compressed, and a
+task that needs a chunk again reads its range of the file.
 
 A null text counts as empty. Rows that repeat a `doc_id` are one document as
 far as matches go: they never remove each other's text. Rows with a null
@@ -27,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicdesk.llm.storage import staged
+from civicdesk.llm.storage import new_file, open_output, output_folder, read_range, staged
 from civicdesk.llm.words import byte_hashes, chunks, text_buffer
 
 SPAN = 50
@@ -35,134 +38,194 @@ PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)
 NAME = SPAN - PERIOD + 1
 BUCKET_TEXT = 32 << 20
-
-_PACKED = "chunk long, ids array<long>, sizes array<long>, text binary"
-_ASKED = "bucket int, chunk long, places int, names binary, ids binary"
-_ANSWERED = "chunk long, step int, bucket int, earlier binary, elsewhere binary"
-
-
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        for part in chunks(batch, "text"):
-            raw, offsets = text_buffer(part.column("text"))
-            values = [number, part.column("doc_id").to_pylist(), np.diff(offsets), raw.tobytes()]
-            kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], ["chunk", "ids", "sizes", "text"])
-            number += 1
+PARTITION_TEXT = 512 << 20
+
+_PACKED = "chunk long, ids array<long>, sizes array<long>, file string, offset long, length long"
+_ASKED = "bucket int, chunk long, names binary, ids binary"
+_ANSWERED = "chunk long, step int, bucket int, flags binary"
+_ASKED_ARROW = pa.schema({"bucket": pa.int32(), "chunk": pa.int64(), "names": pa.binary(), "ids": pa.binary()})
+_PACKED_ARROW = pa.schema(
+    {"chunk": pa.int64(), "ids": pa.list_(pa.int64()), "sizes": pa.list_(pa.int64()), "file": pa.string(), "offset": pa.int64(), "length": pa.int64()}
+)
+
+
+def _pack(folder: str):
+    """Write the texts in chunks, each in order of `doc_id`, and tell where each chunk is."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, offset, file = TaskContext.get().partitionId() << 32, 0, new_file(folder, ".zst")
+        with open_output(file) as output:
+            for batch in batches:
+                for part in chunks(batch, "text"):
+                    part = part.sort_by("doc_id")
+                    raw, offsets = text_buffer(part.column("text"))
+                    data = pa.compress(raw.tobytes(), codec="zstd", asbytes=True)
+                    output.write(data)
+                    row = [number, part.column("doc_id").to_pylist(), np.diff(offsets).tolist(), file, offset, len(data)]
+                    yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, _PACKED_ARROW)], schema=_PACKED_ARROW)
+                    number, offset = number + 1, offset + len(data)
+
+    return pack
+
+
+class Names:
+    """The distinct hashes of strings at some places of a chunk, in order, and which place has which."""
+
+    def __init__(self, hashes: np.ndarray, owners: np.ndarray, bits: int) -> None:
+        order = np.argsort(hashes)
+        ordered = hashes[order]
+        first = np.append(True, ordered[1:] != ordered[:-1])[: len(order)]
+        starts = np.flatnonzero(first)
+        self.values, self.which = ordered[starts], np.empty(len(order), dtype=np.int64)
+        self.which[order] = np.cumsum(first) - 1
+        held = owners[order]
+        self.low = np.minimum.reduceat(held, starts) if len(starts) else held
+        self.high = np.maximum.reduceat(held, starts) if len(starts) else held
+        self.bits = bits
+
+    def buckets(self) -> Iterator[tuple[int, slice]]:
+        """Each bucket, told by the first bits of its names, and where its names are."""
+        bucket = (self.values >> np.uint64(64 - self.bits)).astype(np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(bucket)]
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            if end > start:
+                yield int(bucket[start]), slice(start, end)
+
+    def by_owner(self, own: slice) -> np.ndarray:
+        """A bucket's names in the order they are sent: by document, so that the ids compress to nothing."""
+        return own.start + np.argsort(self.low[own], kind="stable")
 
 
 class Chunk:
     """The texts of one chunk, and what is known of the strings that start at their bytes."""
 
-    def __init__(self, row: dict) -> None:
-        self.chunk, self.raw = row["chunk"], np.frombuffer(row["text"], np.uint8)
+    def __init__(self, row: dict, bits: int) -> None:
+        self.chunk, self.bits = row["chunk"], bits
         self.ids, self.sizes = np.array(row["ids"], np.int64), np.array(row["sizes"], np.int64)
         self.ends = np.cumsum(self.sizes)
+        data = read_range(row["file"], row["offset"], row["length"])
+        self.raw = np.frombuffer(pa.decompress(data, int(self.sizes.sum()), codec="zstd"), np.uint8)
+        self.owner = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.sizes)
 
     def _starts(self, length: int) -> np.ndarray:
         """Places where a string of `length` bytes fits within its text."""
-        room = np.repeat(self.ends, self.sizes) - np.arange(len(self.raw))
-        return np.flatnonzero(room >= length)
+        fits = np.zeros(len(self.raw), dtype=bool)
+        if len(fits) >= length:
+            fits[: len(fits) - length + 1] = self.owner[: len(fits) - length + 1] == self.owner[length - 1 :]
+        return np.flatnonzero(fits)
 
-    def covered(self) -> np.ndarray:
-        """Places in the difference cover that have a name."""
-        starts = self._starts(NAME)
-        within = starts - np.repeat(self.ends - self.sizes, self.sizes)[starts]
-        return starts[np.isin(np.arange(PERIOD), COVER)[within % PERIOD]]
+    def _names(self, places: np.ndarray, length: int) -> Names:
+        return Names(byte_hashes(self.raw, places, length), self.owner[places], self.bits)
 
-    def candidates(self, places: np.ndarray, shared: np.ndarray) -> np.ndarray:
-        """Places whose next `SPAN` bytes hold a shared name."""
+    def cover_names(self) -> tuple[np.ndarray, Names]:
+        """Places in the difference cover that have a name, and the names."""
+        starts = self._starts(NAME)
+        within = starts - (self.ends - self.sizes)[self.owner[starts]]
+        places = starts[np.isin(np.arange(PERIOD), COVER)[within % PERIOD]]
+        return places, self._names(places, NAME)
+
+    def span_names(self, answers: list[dict]) -> tuple[np.ndarray, Names]:
+        """Places whose next `SPAN` bytes hold a name that other documents hold too, and the names of those bytes."""
+        places, names = self.cover_names()
+        shared = names.low != names.high
+        flags = {answer["bucket"]: answer["flags"] for answer in answers if answer["step"] == 1}
+        for bucket, own in names.buckets():
+            shared[own] |= _unpacked(flags[bucket], own.stop - own.start)
         marks = np.zeros(len(self.raw) + 1, dtype=np.int32)
-        marks[places[shared] + 1] = 1
-        before = np.cumsum(marks)
+        marks[places[shared[names.which]] + 1] = 1
+        before = np.cumsum(marks, dtype=np.int32)
         starts = self._starts(SPAN)
-        return starts[before[starts + PERIOD] > before[starts]]
-
-    def names(self, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct names at the places, the smallest id that holds each, each place's name, and each place's id."""
-        hashes = byte_hashes(self.raw, places, length)
-        ids = np.repeat(self.ids, self.sizes)[places]
-        order = np.lexsort((ids, hashes))
-        first = np.append(True, np.diff(hashes[order]) != 0)[: len(order)]
-        which = np.empty(len(order), dtype=np.int64)
-        which[order] = np.cumsum(first) - 1
-        return hashes[order][first], ids[order][first], which, ids
-
-    def ask(self, places: np.ndarray, length: int, buckets: int) -> Iterator[pa.RecordBatch]:
-        """The distinct names by bucket."""
-        names, ids, _, _ = self.names(places, length)
-        bucket = names % np.uint64(buckets)
-        for key in np.unique(bucket):
-            own = bucket == key
-            values = [int(key), self.chunk, int(own.sum()), names[own].tobytes(), ids[own].tobytes()]
-            kinds = [pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], ["bucket", "chunk", "places", "names", "ids"])
-
-    def hear(self, places: np.ndarray, length: int, buckets: int, answers: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-        """For each place: whether a smaller id, and whether any other id, holds its name too."""
-        names, low, which, ids = self.names(places, length)
-        earlier, elsewhere = np.zeros(len(names), dtype=bool), np.zeros(len(names), dtype=bool)
-        bucket = names % np.uint64(buckets)
-        for answer in answers:
-            own = np.flatnonzero(bucket == answer["bucket"])
-            for flags, name in ((earlier, "earlier"), (elsewhere, "elsewhere")):
-                flags[own] = np.unpackbits(np.frombuffer(answer[name], np.uint8), count=len(own)).astype(bool)
-        later = ids > low[which]
-        elsewhere[which[later]] = True
-        return earlier[which] | later, elsewhere[which]
+        starts = starts[before[starts + PERIOD] > before[starts]]
+        return starts, self._names(starts, SPAN)
+
+    def repeated(self, answers: list[dict]) -> np.ndarray:
+        """Places where a string of `SPAN` bytes starts that a smaller id holds."""
+        starts, names = self.span_names(answers)
+        earlier = np.zeros(len(names.values), dtype=bool)
+        flags = {answer["bucket"]: answer["flags"] for answer in answers if answer["step"] == 2}
+        for bucket, own in names.buckets():
+            earlier[names.by_owner(own)] = _unpacked(flags[bucket], own.stop - own.start)
+        later = self.ids[self.owner[starts]] > self.ids[names.low[names.which]]
+        return starts[earlier[names.which] | later]
+
+    def ask_cover(self) -> Iterator[pa.RecordBatch]:
+        """The 32 bits of each name that follow those of its bucket."""
+        names = self.cover_names()[1]
+        short = ((names.values << np.uint64(self.bits)) >> np.uint64(32)).astype(np.uint32)
+        for bucket, own in names.buckets():
+            yield self._asked(bucket, short[own], b"")
+
+    def ask_spans(self, answers: list[dict]) -> Iterator[pa.RecordBatch]:
+        """Each whole name with the smallest id that holds it."""
+        names = self.span_names(answers)[1]
+        for bucket, own in names.buckets():
+            order = names.by_owner(own)
+            yield self._asked(bucket, names.values[order], self.ids[names.low[order]].tobytes())
+
+    def _asked(self, bucket: int, names: np.ndarray, ids: bytes) -> pa.RecordBatch:
+        row = [bucket, self.chunk, names.tobytes(), ids]
+        return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, _ASKED_ARROW)], schema=_ASKED_ARROW)
+
+
+def _unpacked(flags: bytes, count: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(flags, np.uint8), count=count).astype(bool)
 
 
 def _answer(step: int):
-    """Sort a bucket's names and compare neighbours: does a smaller id, or any other id, hold the name?"""
+    """Sort a bucket's names and compare neighbours.
+
+    Step 1 tells whether another chunk holds the name, step 2 whether a smaller id does.
+    """
+    kind = np.uint32 if step == 1 else np.uint64
 
     def answer(table: pa.Table) -> pa.Table:
-        sizes = table["places"].to_pylist()
-        names = np.concatenate([np.frombuffer(value, np.uint64) for value in table["names"].to_pylist()])
-        ids = np.concatenate([np.frombuffer(value, np.int64) for value in table["ids"].to_pylist()])
-        order = np.lexsort((ids, names))
-        names, sorted_ids = names[order], ids[order]
-        first = np.append(True, names[1:] != names[:-1])
-        group = np.cumsum(first) - 1
-        starts = np.flatnonzero(first)
-        low, high = sorted_ids[starts][group], sorted_ids[np.append(starts[1:], len(names)) - 1][group]
-        earlier, elsewhere = np.empty(len(ids), dtype=bool), np.empty(len(ids), dtype=bool)
-        earlier[order], elsewhere[order] = sorted_ids > low, high > low
-        cuts = np.cumsum(sizes)[:-1]
-        packed = [[np.packbits(part).tobytes() for part in np.split(flags, cuts)] for flags in (earlier, elsewhere)]
-        steps = pa.array([step] * len(sizes), pa.int32())
-        return pa.table({"chunk": table["chunk"], "step": steps, "bucket": table["bucket"], "earlier": packed[0], "elsewhere": packed[1]})
+        parts = [np.frombuffer(value.as_buffer(), kind) for value in table["names"]]
+        names = np.concatenate(parts)
+        order = np.argsort(names)
+        ordered = names[order]
+        differs = ordered[1:] != ordered[:-1]
+        flags = np.empty(len(names), dtype=bool)
+        if step == 1:
+            flags[order] = ~(np.append(True, differs) & np.append(differs, True))
+        else:
+            ids = np.concatenate([np.frombuffer(value.as_buffer(), np.int64) for value in table["ids"]])[order]
+            first = np.append(True, differs)
+            low = np.minimum.reduceat(ids, np.flatnonzero(first))
+            flags[order] = ids > low[np.cumsum(first) - 1]
+        packed = [np.packbits(part).tobytes() for part in np.split(flags, np.cumsum([*map(len, parts)])[:-1])]
+        steps = pa.array([step] * len(parts), pa.int32())
+        return pa.table({"chunk": table["chunk"], "step": steps, "bucket": table["bucket"], "flags": pa.array(packed, pa.binary())})
 
     return answer
 
 
-def _second_names(buckets: int):
+def _cover_names(bits: int):
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield from Chunk(row, bits).ask_cover()
+
+    return ask
+
+
+def _span_names(bits: int):
     """Ask again, over all SPAN bytes, where a name of the first step is shared."""
 
     def ask(packed: pa.Table, answers: pa.Table) -> pa.Table:
-        chunk = Chunk(packed.to_pylist()[0])
-        places = chunk.covered()
-        _, shared = chunk.hear(places, NAME, buckets, answers.to_pylist())
-        asked = [*chunk.ask(chunk.candidates(places, shared), SPAN, buckets)]
-        kinds = [pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
-        schema = pa.schema([*zip(["bucket", "chunk", "places", "names", "ids"], kinds)])
-        return pa.Table.from_batches(asked, schema)
+        return pa.Table.from_batches(Chunk(packed.to_pylist()[0], bits).ask_spans(answers.to_pylist()), _ASKED_ARROW)
 
     return ask
 
 
-def _remove(buckets: int):
+def _remove(bits: int):
     """Drop every byte that lies in a string an earlier document holds."""
 
     def remove(packed: pa.Table, answers: pa.Table) -> pa.Table:
-        chunk, heard = Chunk(packed.to_pylist()[0]), answers.to_pylist()
-        places = chunk.covered()
-        _, shared = chunk.hear(places, NAME, buckets, [answer for answer in heard if answer["step"] == 1])
-        starts = chunk.candidates(places, shared)
-        earlier, _ = chunk.hear(starts, SPAN, buckets, [answer for answer in heard if answer["step"] == 2])
+        chunk = Chunk(packed.to_pylist()[0], bits)
+        starts = chunk.repeated(answers.to_pylist())
         change = np.zeros(len(chunk.raw) + 1, dtype=np.int32)
-        np.add.at(change, starts[earlier], 1)
-        np.add.at(change, starts[earlier] + SPAN, -1)
+        np.add.at(change, starts, 1)
+        np.add.at(change, starts + SPAN, -1)
         gone = np.cumsum(change[:-1]) > 0
         rows = []
         for doc_id, size, end in zip(chunk.ids.tolist(), chunk.sizes.tolist(), chunk.ends.tolist()):
@@ -177,21 +240,20 @@ def _remove(buckets: int):
 
 def without_repeats(documents: DataFrame) -> DataFrame:
     """`doc_id`, `n_bytes`, `n_removed`, `n_spans` (runs removed) and the `kept` bytes of every document."""
+    spark = documents.sparkSession
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    packed = staged(texts.mapInArrow(_pack, _PACKED), "texts")
-    buckets = 1 + (packed.agg(F.sum(F.length("text"))).first()[0] or 0) // BUCKET_TEXT
+    packed = staged(texts.mapInArrow(_pack(output_folder(spark, "texts")), _PACKED), "chunks")
+    total = packed.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+    bits = max(1, (total // BUCKET_TEXT).bit_length())
+    # A fixed number, as the rows are few bytes that stand for much text.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // PARTITION_TEXT)
 
-    def first_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                chunk = Chunk(row)
-                yield from chunk.ask(chunk.covered(), NAME, buckets)
+    def by_chunk(rows: DataFrame):
+        return rows.repartition(tasks, "chunk").groupBy("chunk")
 
-    by_chunk = packed.groupBy("chunk")
-    named = packed.mapInArrow(first_names, _ASKED)
+    named = packed.repartition(tasks, "chunk").mapInArrow(_cover_names(bits), _ASKED)
     shared = staged(named.groupBy("bucket").applyInArrow(_answer(1), _ANSWERED), "shared-names")
-    again = by_chunk.cogroup(shared.groupBy("chunk")).applyInArrow(_second_names(buckets), _ASKED)
+    again = by_chunk(packed).cogroup(by_chunk(shared)).applyInArrow(_span_names(bits), _ASKED)
     earlier = staged(again.groupBy("bucket").applyInArrow(_answer(2), _ANSWERED), "earlier-names")
     result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    return by_chunk.cogroup(shared.union(earlier).groupBy("chunk")).applyInArrow(_remove(buckets), result)
-
+    return by_chunk(packed).cogroup(by_chunk(shared.union(earlier))).applyInArrow(_remove(bits), result)
