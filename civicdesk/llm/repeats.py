@@ -15,6 +15,9 @@ holds it there, so a passage that very many documents share is no hot key. The
 texts themselves are never shuffled: they are written once, compressed, and a
 task that needs a chunk again reads its range of the file.
 
+Texts that equal one of a smaller id are found first, by digest: they go whole
+and take no part in the search, as that id holds all their strings.
+
 A null text counts as empty. Rows that repeat a `doc_id` are one document as
 far as matches go: they never remove each other's text. Rows with a null
 `doc_id` are left out. An empty table gives an empty result.
@@ -22,6 +25,7 @@ far as matches go: they never remove each other's text. Rows with a null
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,15 +44,41 @@ NAME = SPAN - PERIOD + 1
 BUCKET_TEXT = 32 << 20
 PARTITION_TEXT = 512 << 20
 
-_PACKED = "chunk long, ids array<long>, sizes array<long>, file string, offset long, length long"
-_ASKED = "bucket int, chunk long, names binary, ids binary"
+_PACKED = "chunk long, ids array<long>, sizes array<long>, digests array<binary>, file string, offset long, length long"
+_ASKED = "bucket int, chunk long, count int, names binary, ids binary"
 _ANSWERED = "chunk long, step int, bucket int, flags binary"
-_ASKED_ARROW = pa.schema({"bucket": pa.int32(), "chunk": pa.int64(), "names": pa.binary(), "ids": pa.binary()})
+_ASKED_ARROW = pa.schema({"bucket": pa.int32(), "chunk": pa.int64(), "count": pa.int32(), "names": pa.binary(), "ids": pa.binary()})
 _PACKED_ARROW = pa.schema(
-    {"chunk": pa.int64(), "ids": pa.list_(pa.int64()), "sizes": pa.list_(pa.int64()), "file": pa.string(), "offset": pa.int64(), "length": pa.int64()}
+    {
+        "chunk": pa.int64(),
+        "ids": pa.list_(pa.int64()),
+        "sizes": pa.list_(pa.int64()),
+        "digests": pa.list_(pa.binary()),
+        "file": pa.string(),
+        "offset": pa.int64(),
+        "length": pa.int64(),
+    }
 )
 
 
+def _digests(raw: np.ndarray, offsets: np.ndarray) -> list[bytes | None]:
+    """A digest of each text that is long enough to lose anything."""
+    view = memoryview(raw)
+    bounds = zip(offsets[:-1].tolist(), offsets[1:].tolist())
+    return [hashlib.blake2b(view[a:b], digest_size=16).digest() if b - a >= SPAN else None for a, b in bounds]
+
+
+def _sorted_numbers(values: np.ndarray) -> bytes:
+    """Sorted 32-bit numbers as compressed steps, their high bytes apart from their low ones."""
+    steps = np.diff(values, prepend=np.uint32(0))
+    return pa.compress(steps.view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _numbers(data: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * count, codec="zstd"), np.uint8).reshape(4, count)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint32).ravel(), dtype=np.uint32)
+
+
 def _pack(folder: str):
     """Write the texts in chunks, each in order of `doc_id`, and tell where each chunk is."""
 
@@ -61,7 +91,8 @@ def _pack(folder: str):
                     raw, offsets = text_buffer(part.column("text"))
                     data = pa.compress(raw.tobytes(), codec="zstd", asbytes=True)
                     output.write(data)
-                    row = [number, part.column("doc_id").to_pylist(), np.diff(offsets).tolist(), file, offset, len(data)]
+                    ids, sizes = part.column("doc_id").to_pylist(), np.diff(offsets).tolist()
+                    row = [number, ids, sizes, _digests(raw, offsets), file, offset, len(data)]
                     yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, _PACKED_ARROW)], schema=_PACKED_ARROW)
                     number, offset = number + 1, offset + len(data)
 
@@ -106,13 +137,16 @@ class Chunk:
         data = read_range(row["file"], row["offset"], row["length"])
         self.raw = np.frombuffer(pa.decompress(data, int(self.sizes.sum()), codec="zstd"), np.uint8)
         self.owner = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.sizes)
+        copies = np.zeros(len(self.ids), dtype=bool)
+        copies[row["copies"] or []] = True
+        self.copied = copies[self.owner]
 
     def _starts(self, length: int) -> np.ndarray:
-        """Places where a string of `length` bytes fits within its text."""
+        """Places where a string of `length` bytes fits within its text, copies of whole texts left out."""
         fits = np.zeros(len(self.raw), dtype=bool)
         if len(fits) >= length:
             fits[: len(fits) - length + 1] = self.owner[: len(fits) - length + 1] == self.owner[length - 1 :]
-        return np.flatnonzero(fits)
+        return np.flatnonzero(fits & ~self.copied)
 
     def _names(self, places: np.ndarray, length: int) -> Names:
         return Names(byte_hashes(self.raw, places, length), self.owner[places], self.bits)
@@ -153,17 +187,17 @@ class Chunk:
         names = self.cover_names()[1]
         short = ((names.values << np.uint64(self.bits)) >> np.uint64(32)).astype(np.uint32)
         for bucket, own in names.buckets():
-            yield self._asked(bucket, short[own], b"")
+            yield self._asked(bucket, own, _sorted_numbers(short[own]), b"")
 
     def ask_spans(self, answers: list[dict]) -> Iterator[pa.RecordBatch]:
         """Each whole name with the smallest id that holds it."""
         names = self.span_names(answers)[1]
         for bucket, own in names.buckets():
             order = names.by_owner(own)
-            yield self._asked(bucket, names.values[order], self.ids[names.low[order]].tobytes())
+            yield self._asked(bucket, own, names.values[order].tobytes(), self.ids[names.low[order]].tobytes())
 
-    def _asked(self, bucket: int, names: np.ndarray, ids: bytes) -> pa.RecordBatch:
-        row = [bucket, self.chunk, names.tobytes(), ids]
+    def _asked(self, bucket: int, own: slice, names: bytes, ids: bytes) -> pa.RecordBatch:
+        row = [bucket, self.chunk, own.stop - own.start, names, ids]
         return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, _ASKED_ARROW)], schema=_ASKED_ARROW)
 
 
@@ -176,10 +210,9 @@ def _answer(step: int):
 
     Step 1 tells whether another chunk holds the name, step 2 whether a smaller id does.
     """
-    kind = np.uint32 if step == 1 else np.uint64
-
     def answer(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(value.as_buffer(), kind) for value in table["names"]]
+        sent = zip(table["names"], table["count"].to_pylist())
+        parts = [_numbers(value.as_buffer(), n) if step == 1 else np.frombuffer(value.as_buffer(), np.uint64) for value, n in sent]
         names = np.concatenate(parts)
         order = np.argsort(names)
         ordered = names[order]
@@ -226,7 +259,7 @@ def _remove(bits: int):
         change = np.zeros(len(chunk.raw) + 1, dtype=np.int32)
         np.add.at(change, starts, 1)
         np.add.at(change, starts + SPAN, -1)
-        gone = np.cumsum(change[:-1]) > 0
+        gone = (np.cumsum(change[:-1]) > 0) | chunk.copied
         rows = []
         for doc_id, size, end in zip(chunk.ids.tolist(), chunk.sizes.tolist(), chunk.ends.tolist()):
             own, text = gone[end - size : end], chunk.raw[end - size : end]
@@ -238,11 +271,23 @@ def _remove(bits: int):
     return remove
 
 
+def _with_copies(packed: DataFrame) -> DataFrame:
+    """The chunks with `copies`: which of their texts equal one of a smaller id."""
+    texts = packed.select("chunk", F.posexplode(F.arrays_zip("ids", "digests")).alias("place", "text"))
+    texts = texts.select("chunk", "place", "text.*").where("digests is not null")
+    groups = texts.groupBy("digests").agg(F.min("ids").alias("low"), F.max("ids").alias("high")).where("low < high")
+    # Written out, so that the join can split a text with very many copies.
+    copies = texts.join(staged(groups.drop("high"), "copied-texts"), "digests").where("ids > low")
+    listed = copies.groupBy("chunk").agg(F.collect_list("place").alias("copies"))
+    return packed.drop("digests").join(listed, "chunk", "left")
+
+
 def without_repeats(documents: DataFrame) -> DataFrame:
     """`doc_id`, `n_bytes`, `n_removed`, `n_spans` (runs removed) and the `kept` bytes of every document."""
     spark = documents.sparkSession
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     packed = staged(texts.mapInArrow(_pack(output_folder(spark, "texts")), _PACKED), "chunks")
+    packed = staged(_with_copies(packed), "chunks")
     total = packed.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     bits = max(1, (total // BUCKET_TEXT).bit_length())
     # A fixed number, as the rows are few bytes that stand for much text.
