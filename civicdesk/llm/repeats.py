@@ -41,7 +41,7 @@ SPAN = 50
 PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)
 NAME = SPAN - PERIOD + 1
-BUCKET_TEXT = 32 << 20
+BUCKET_TEXT = 16 << 20
 PARTITION_TEXT = 512 << 20
 
 _PACKED = "chunk long, ids array<long>, sizes array<long>, digests array<binary>, file string, offset long, length long"
@@ -141,21 +141,21 @@ class Chunk:
         copies[row["copies"] or []] = True
         self.copied = copies[self.owner]
 
-    def _starts(self, length: int) -> np.ndarray:
-        """Places where a string of `length` bytes fits within its text, copies of whole texts left out."""
+    def _fits(self, length: int) -> np.ndarray:
+        """For each place, whether `length` bytes fit within its text, copies of whole texts left out."""
         fits = np.zeros(len(self.raw), dtype=bool)
         if len(fits) >= length:
             fits[: len(fits) - length + 1] = self.owner[: len(fits) - length + 1] == self.owner[length - 1 :]
-        return np.flatnonzero(fits & ~self.copied)
+        return fits & ~self.copied
 
     def _names(self, places: np.ndarray, length: int) -> Names:
         return Names(byte_hashes(self.raw, places, length), self.owner[places], self.bits)
 
     def cover_names(self) -> tuple[np.ndarray, Names]:
         """Places in the difference cover that have a name, and the names."""
-        starts = self._starts(NAME)
-        within = starts - (self.ends - self.sizes)[self.owner[starts]]
-        places = starts[np.isin(np.arange(PERIOD), COVER)[within % PERIOD]]
+        within = np.arange(len(self.raw), dtype=np.int32) - (self.ends - self.sizes).astype(np.int32)[self.owner]
+        within %= PERIOD
+        places = np.flatnonzero(self._fits(NAME) & np.isin(np.arange(PERIOD), COVER)[within])
         return places, self._names(places, NAME)
 
     def span_names(self, answers: list[dict]) -> tuple[np.ndarray, Names]:
@@ -165,11 +165,13 @@ class Chunk:
         flags = {answer["bucket"]: answer["flags"] for answer in answers if answer["step"] == 1}
         for bucket, own in names.buckets():
             shared[own] |= _unpacked(flags[bucket], own.stop - own.start)
-        marks = np.zeros(len(self.raw) + 1, dtype=np.int32)
-        marks[places[shared[names.which]] + 1] = 1
-        before = np.cumsum(marks, dtype=np.int32)
-        starts = self._starts(SPAN)
-        starts = starts[before[starts + PERIOD] > before[starts]]
+        before = np.zeros(len(self.raw) + 1, dtype=np.int32)
+        before[places[shared[names.which]] + 1] = 1
+        np.cumsum(before, out=before)
+        near = self._fits(SPAN)
+        near[: 1 - PERIOD] &= before[PERIOD:] > before[:-PERIOD]
+        starts = np.flatnonzero(near)
+        del places, names, shared, before, near
         return starts, self._names(starts, SPAN)
 
     def repeated(self, answers: list[dict]) -> np.ndarray:
