@@ -245,8 +245,11 @@ def normalize_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Fetched records without a usable creation date."""
-    return _rejected(tables.raw_records(spark, folder))
+    """Fetched records without a usable creation date, filed by run and read back."""
+    path = f"{new_workspace(spark, 'rejected')}/rejects"
+    rejected = _rejected(tables.raw_records(spark, folder))
+    rejected.hint("rebalance", "run_id").write.partitionBy("run_id").parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path).select(*rejected.columns)
 
 
 def quality_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -345,10 +348,11 @@ def _fresh_lake(spark: SparkSession, label: str) -> RequestLake:
 
 
 def initial_load(spark: SparkSession, folder: str) -> DataFrame:
-    """All fetched records as one initial run at the fixed load time; the written table."""
+    """All fetched records as one initial run at the fixed load time; the written table, read through the catalog."""
     lake = _fresh_lake(spark, "initial-load")
     spec = RunSpec(run_id=int(LOAD_RUN_TIME.strftime("%Y%m%d%H%M%S")), run_time=LOAD_RUN_TIME, force=True)
     Ingest(spark, lake).run(tables.raw_records(spark, folder), spec, cursor=None)
+    lake.register("service_desk", f"loaded_{lake.root.rsplit('-', 1)[-1]}")
     return lake.read()
 
 

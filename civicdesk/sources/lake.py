@@ -6,7 +6,7 @@ A lake is one root folder holding:
   partition values only in folder names;
 * `rejects/` fetched records that could not be loaded, filed by run;
 * `archive/` the untouched fetched records, one JSON record per line, filed
-  by run date and run;
+  by run date and run (a record that holds a line break is one JSON string);
 * `ledger/`  one row per ingest run, appended as the run's last step.
 
 Appends never replace a month: two batches of the same month are both kept.
@@ -17,7 +17,7 @@ months together, instead of sending each month to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,6 +76,18 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     return read_or_empty(spark, REQUEST_SCHEMA, path)
 
 
+def _archive_line(record: Column) -> Column:
+    """A record as one line: as it is, or as a JSON string if it has line breaks or could be taken for one."""
+    text = F.to_json(F.array(record))
+    return F.when(record.rlike(r'^"|[\r\n]'), F.substring(text, F.lit(2), F.length(text) - 2)).otherwise(record)
+
+
+def _archived_record(line: Column) -> Column:
+    """The record that a line of the archive holds."""
+    text = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>")
+    return F.when(line.startswith('"'), text[0]).otherwise(line)
+
+
 def write_archive(records: DataFrame, path: str) -> None:
     """File records untouched by run date and run, one record per line.
 
@@ -85,7 +97,7 @@ def write_archive(records: DataFrame, path: str) -> None:
     each run's records into few files but splits a very large run over
     several tasks.
     """
-    writer = records.select(F.col("record").alias("value"), "run_date", "run_id").hint("rebalance", "run_date", "run_id").write
+    writer = records.select(_archive_line(F.col("record")).alias("value"), "run_date", "run_id").hint("rebalance", "run_date", "run_id").write
     if path_exists(records.sparkSession, path):
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
@@ -109,7 +121,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return archived.select(
         F.col("run_date").cast("date").alias("run_date"),
         F.col("run_id").cast("bigint").alias("run_id"),
-        F.col("value").alias("record"),
+        _archived_record(F.col("value")).alias("record"),
     )
 
 

@@ -43,6 +43,23 @@ def test_archive_keeps_text_and_rewriting_a_run_replaces_it(spark):
     assert os.path.isdir(local(f"{path}/run_date=2025-03-01/run_id=7"))
 
 
+def test_archive_keeps_records_with_line_breaks_and_quotes(spark):
+    path = f"{new_workspace(spark, 'archive')}/archive"
+    # Made-up records for the test.
+    texts = ['{"unique_key":\n "1"}', '{"a": 1}\r\n', '"quoted"', '"', "\\n", "", '{"note": "a \\"b\\" ☃"}']
+    rows = spark.createDataFrame([(t, dt.date(2025, 3, 1), 7) for t in texts], "record string, run_date date, run_id bigint")
+    write_archive(rows, path)
+    assert sorted(r.record for r in read_archive(spark, path).collect()) == sorted(texts)
+
+
+def test_registered_lake_reads_its_partitions_through_the_catalog(spark):
+    lake = RequestLake(spark, new_workspace(spark, "registered"))
+    lake.append(requests(spark, [{"unique_key": "1", "created_date": dt.datetime(2025, 2, 3)}]))
+    name = lake.register("service_desk_tests", f"loaded_{lake.root.rsplit('-', 1)[-1]}")
+    assert [r.partition for r in show_partitions(spark, name).collect()] == ["year=2025/month=02"]
+    assert [r.unique_key for r in lake.read().collect()] == ["1"]
+
+
 def test_partitioned_write_keeps_month_text_and_appends(spark):
     path = f"{new_workspace(spark, 'table')}/table"
     rows = requests(spark, [{"unique_key": "1", "created_date": dt.datetime(2025, 2, 3)}])
