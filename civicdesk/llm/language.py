@@ -33,7 +33,7 @@ _WORD = r"\p{L}[\p{L}\p{M}]*"
 _WORDS = regex.compile(_WORD).findall
 _UNSEEN = -7.0 * np.log(10)
 _SLICE = 1 << 20
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 100_000
 
 
 class LanguageModel:

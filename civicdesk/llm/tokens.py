@@ -30,10 +30,10 @@ from civicdesk.llm.rans import FrequencyTable
 from civicdesk.llm.storage import new_file, open_output, output_folder, read_range, staged
 from civicdesk.llm.words import chunks
 
-SEGMENT_TOKENS = 4 << 20
+SEGMENT_TOKENS = 2 << 20
 BLOCK_TOKENS = 1 << 20
-TEXT_BYTES = 12 << 20
-_REMEMBERED_WORDS = 1_000_000
+TEXT_BYTES = 6 << 20
+_REMEMBERED_WORDS = 400_000
 _WORD_END = "</w>"
 _SEGMENT = struct.Struct("<4sIII")
 _MAGIC = b"TKS1"
