@@ -27,6 +27,7 @@ from civicdesk.operators.windows import lookback_start
 from civicdesk.operators.windows import new_rows_only as _new_rows_only
 from civicdesk.plans import dashboard, reports, runs, saved_filters
 from civicdesk.plans.adhoc import zip_breakdown as _zip_breakdown
+from civicdesk.plans.hotspots import complaint_hotspots as _hotspots
 from civicdesk.plans.ingest import LEDGER_COLUMNS, Ingest, RunSpec
 from civicdesk.plans.ingest import high_water_mark as _high_water_mark
 from civicdesk.plans.replay import replay_runs
@@ -129,6 +130,11 @@ def geo_density_grid(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.geo_density_grid(_filtered(spark, folder))
 
 
+def complaint_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Areas of touching map cells with at least twice the mean number of filtered requests."""
+    return _hotspots(geo_density_grid(spark, folder))
+
+
 def monthly_complaint_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Requests per calendar month of creation and complaint type, whole table."""
     return dashboard.monthly_complaint_trend(tables.service_requests(spark, folder))
@@ -201,6 +207,11 @@ def recent_requests(spark: SparkSession, folder: str) -> DataFrame:
     return reports.register_recent_requests(spark, tables.service_requests(spark, folder))
 
 
+def agency_resolution_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and median hours to close a request, per agency and complaint type."""
+    return reports.agency_resolution_hours(tables.service_requests(spark, folder))
+
+
 def list_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Stored partitions with their folder paths and row counts."""
     return reports.list_partitions(tables.service_requests(spark, folder))

@@ -94,6 +94,26 @@ def year_repeat_addresses(table: DataFrame, year: str = DEFAULT_YEAR, more_than:
     return repeat_addresses(in_year(table, year), more_than=more_than, k=k, distinct_days=False)
 
 
+def agency_resolution_hours(table: DataFrame) -> DataFrame:
+    """Mean and exact median hours from creation to closing, per agency and complaint type.
+
+    Rows closed before they were created are left out, and rows that agree in
+    key, agency, type and both times count as one request. Equal durations are
+    counted first, so a group's state grows with its different durations only.
+    """
+    identity = ["unique_key", "agency", "complaint_type", "created_date", "closed_date"]
+    closed = table.where(F.col("closed_date") >= F.col("created_date")).select(*identity).distinct()
+    took = F.col("closed_date") - F.col("created_date")
+    days, hours, minutes, seconds = (F.extract(F.lit(unit), took) for unit in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    total = (((days * 24 + hours) * 60 + minutes) * 60).cast("double") + seconds.cast("double")
+    counted = closed.groupBy("agency", "complaint_type", total.alias("seconds")).agg(F.count("*").alias("n"))
+    return counted.groupBy("agency", "complaint_type").agg(
+        F.sum("n").alias("closed_requests"),
+        (F.sum(F.col("seconds") * F.col("n")) / F.sum("n") / 3600).alias("mean_hours"),
+        (F.percentile("seconds", F.lit(0.5), F.col("n")) / 3600).alias("median_hours"),
+    )
+
+
 def list_partitions(table: DataFrame) -> DataFrame:
     """Stored partitions with their folder path and row counts."""
     counts = table.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
