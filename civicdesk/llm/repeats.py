@@ -34,8 +34,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicdesk.llm.storage import new_file, open_output, output_folder, read_range, staged
+from civicdesk.llm.storage import new_file, open_output, output_folder, read_range
 from civicdesk.llm.words import byte_hashes, chunks, text_buffer
+from civicdesk.session import staged
 
 SPAN = 50
 PERIOD = 31

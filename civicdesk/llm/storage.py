@@ -1,9 +1,7 @@
-"""Tables and files that a job keeps in the cluster's shared folder.
+"""Binary files that a job keeps in the cluster's shared folder.
 
-A stage whose rows are read more than once is written as Parquet and read
-back, so a lost executor costs a re-read and never a second, different run.
-Binary files go through Arrow's file systems; a task gives each file a new
-name and reports it in its rows, so files of failed attempts are never read.
+They go through Arrow's file systems. A task gives each file a new name and
+reports it in its rows, so files of failed attempts are never read.
 """
 
 from __future__ import annotations
@@ -12,19 +10,11 @@ import uuid
 from urllib.parse import urlparse
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from civicdesk.session import new_workspace
 
 
-def staged(frame: DataFrame, label: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """The same rows, written once to a new shared folder and read from there."""
-    spark = frame.sparkSession
-    path = new_workspace(spark, label)
-    frame.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def file_system(location: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a path or URI, and the path within it."""
     if urlparse(location).scheme in ("", "file"):

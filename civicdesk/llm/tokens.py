@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from civicdesk.llm.rans import FrequencyTable
-from civicdesk.llm.storage import new_file, open_output, output_folder, read_range, staged
+from civicdesk.llm.storage import new_file, open_output, output_folder, read_range
 from civicdesk.llm.words import chunks
+from civicdesk.session import staged
 
 SEGMENT_TOKENS = 2 << 20
 BLOCK_TOKENS = 1 << 20

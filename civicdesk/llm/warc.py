@@ -29,8 +29,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicdesk.llm.storage import new_file, open_input, open_output, output_folder, read_range, staged
+from civicdesk.llm.storage import new_file, open_input, open_output, output_folder, read_range
 from civicdesk.llm.words import chunks
+from civicdesk.session import staged
 
 FILE_BYTES = 1 << 30
 BLOCK_LINES = 3_000
