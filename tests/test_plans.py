@@ -8,8 +8,10 @@ import pytest
 
 from civicdesk import jobs
 from civicdesk.functions.filters import DashboardFilter
+from civicdesk.operators.normalize import rejected_rows
 from civicdesk.plans import dashboard
 from civicdesk.session import new_workspace
+from civicdesk.sources import tables
 from civicdesk.sources.lake import read_partitioned, write_partitioned
 from tests.builders import requests
 from tests.conftest import folder
@@ -83,12 +85,18 @@ def test_saved_filters_join_on_a_compact_cube(spark):
     assert "CartesianProduct" not in text
 
 
-@pytest.mark.parametrize("name", ["normalize_records", "rejected_rows", "json_records_scan", "initial_window"])
+@pytest.mark.parametrize("name", ["normalize_records", "json_records_scan", "initial_window"])
 def test_each_record_is_parsed_once(spark, name):
     plan = plan_of(getattr(jobs, name)(spark, folder("sf0.001")))
     assert plan.count("from_json(") == 1
 
 
+def test_rejected_rows_are_parsed_once_before_they_are_stored(spark):
+    plan = plan_of(rejected_rows(tables.raw_records(spark, folder("sf0.001"))))
+    assert plan.count("from_json(") == 1
+    assert not any(node in plan for node in PYTHON_NODES)
+
+
 def test_known_key_check_is_limited_to_the_batch_key_range(spark):
     from civicdesk.plans.ingest import within_key_range
 
