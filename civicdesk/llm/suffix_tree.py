@@ -1,23 +1,23 @@
 """Score texts with a probabilistic suffix tree learned from a corpus.
 
-The tree predicts a token from the tokens before it. Its symbols are the words
-that make up `FREQUENT_SHARE` of all tokens or more, the end of a text, and one
-symbol for every other word. A context of up to `DEPTH` frequent words is a
-state if it makes up `LEAST_SHARE` of all places and the distribution of its
-next symbols diverges enough from that of the context one word shorter. Each
-state's distribution is smoothed with that of the shorter one, and scoring uses
-the longest context that is a state. Both shares bound the states, so the tree
-is small enough to send to every task, while its counts come from every
-training text.
-
-Within its symbol a word has its share of the training count, less `DISCOUNT`.
-What the discounts set free is the probability of an unseen word; all unseen
-words count as one.
-
-Documents are packed in chunks whose distinct words are dealt out by hash.
-Each word's corpus count is added up where all of its chunks meet, and sent
-back to them. Traffic thus grows with the distinct words of a chunk, not with
-its tokens, and a very common word is as cheap as any.
+The tree predicts a token, a word or the end of a text, from the tokens before
+it. A context of up to `DEPTH` words is a state if training texts hold it
+`LEAST_COUNT` times or more and the distribution of its next tokens diverges
+enough from that of the context one word shorter. Scoring uses the longest
+context that is a state. The tree thus grows with the corpus.
+
+In a state a token has its share of the state's count, less `DISCOUNT` for each
+distinct token. What the discounts set free is shared out as in the longest
+shorter state. Without a context it is the probability of an unseen word; all
+unseen words count as one.
+
+No task holds the tree. Documents are packed in chunks, and the counts lie in
+parts dealt out by hash. In each step every chunk sends its distinct words,
+contexts with a next token, or contexts to their parts, where those of all
+chunks are added up, and gets the totals back. Traffic thus grows with what is
+distinct in a chunk, and a very common word or context is as cheap as any. A
+longer context is only asked for where the shorter ones are common enough.
+Words are compared whole; contexts by hashes of 64 bits.
 
 A null or empty text has one token, its end. Rows that repeat a `doc_id` are
 scored each. An empty table gives an empty result.
@@ -30,30 +30,46 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicdesk.llm.words import chunks, hashed_words
+from civicdesk.llm.words import chunks, gram_hashes, hashed_words
 from civicdesk.session import staged
 
 DEPTH = 3
-FREQUENT_SHARE = 1e-3
-LEAST_SHARE = 1e-4
+LEAST_COUNT = 16
 LEAST_DIVERGENCE = 0.02
-PARENT_WEIGHT = 50.0
 DISCOUNT = 0.75
 CHUNK_TEXT = 6 << 20
-BUCKET_TEXT = 48 << 20
+PART_TEXT = 48 << 20
 
-_WORDS = "words array<string>, counts array<long>"
-# Symbols take 16 bits each in a key: up to three words of context, the nearest lowest, and the next symbol on top.
-_OTHER, _END, _FIRST = 1, 2, 3
-_BITS, _CONTEXT = 16, np.uint64((1 << 48) - 1)
+_END = np.uint64(1)
+# Fractions are added up as whole numbers of this part of one, so that their order does not matter.
+_ONE = 1 << 20
+_WORDS, _STATES = 0, DEPTH + 1
+_ANSWERS = "chunk long, step int, part int, totals binary, n_keys long, n_total long"
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers of 64 bits, compressed byte by byte as most are small."""
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T)
+    return np.int64(len(numbers)).tobytes() + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    count = int(np.frombuffer(data, np.int64, 1)[0])
+    planes = np.frombuffer(pa.decompress(memoryview(data)[8:], 8 * count, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, count).T).reshape(-1).view(np.int64)
+
+
+def _part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """The part that each hash belongs to; parts ascend with the hashes."""
+    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chunks of documents as codes of their distinct words, with each word's count in training texts."""
+    """Chunks of documents as codes of their distinct words, with each word's hash and its count in training texts."""
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
         for part in chunks(batch, "text", CHUNK_TEXT):
@@ -61,192 +77,202 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Lower-casing comes after the split, as Arrow mislays the offsets of a slice's lower-cased texts.
             words = pc.ascii_lower(split.flatten()).dictionary_encode()
             codes, offsets = np.asarray(words.indices), np.asarray(split.offsets, dtype=np.int64)
-            filled = np.append(0, np.cumsum(np.asarray(pc.not_equal(words.dictionary, ""))[codes])) if len(codes) else np.zeros(1, np.int64)
-            ends = filled[offsets - offsets[0]]
-            codes = codes[np.diff(filled) > 0]
-            train = np.repeat(np.asarray(part.column("train").cast(pa.int8())), np.diff(ends)).astype(bool)
-            counts = np.bincount(codes[train], minlength=len(words.dictionary))
+            filled = np.asarray(pc.not_equal(words.dictionary, "")).astype(bool)
+            inside = filled[codes] if len(codes) else np.zeros(0, dtype=bool)
+            ends = np.append(0, np.cumsum(inside))[offsets - offsets[0]]
+            codes = (np.cumsum(filled) - 1)[codes[inside]] if len(codes) else np.zeros(0, np.int64)
+            distinct = words.dictionary.filter(pa.array(filled)).cast(pa.string())
+            flags = np.asarray(part.column("train").cast(pa.int8()), np.uint8)
+            counts = np.bincount(codes[np.repeat(flags, np.diff(ends)).astype(bool)], minlength=len(distinct))
             ids = part.column("doc_id")
             columns = [
                 pa.array([number], pa.int64()),
                 pa.ListArray.from_arrays([0, len(ids)], ids),
-                pa.array([np.diff(ends)], pa.list_(pa.int64())),
-                pa.array([np.packbits(np.asarray(part.column("train").cast(pa.int8()), np.uint8)).tobytes()], pa.binary()),
-                pa.array([codes.astype("<u4").tobytes()], pa.binary()),
-                pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary.cast(pa.string())),
+                pa.array([_packed(np.diff(ends))], pa.binary()),
+                pa.array([np.packbits(flags).tobytes()], pa.binary()),
+                pa.array([_packed(codes)], pa.binary()),
+                pa.array([hashed_words(distinct, "spaced")[0].tobytes()], pa.binary()),
+                pa.ListArray.from_arrays([0, len(distinct)], distinct),
                 pa.array([counts], pa.list_(pa.int64())),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["chunk", "ids", "sizes", "train", "codes", "words", "counts"])
+            yield pa.RecordBatch.from_arrays(columns, ["chunk", "ids", "sizes", "train", "codes", "hashes", "words", "counts"])
             number += 1
 
 
-def _deal(buckets: int):
+def _deal_words(parts: int):
     """Split each chunk's distinct words by hash."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 words, counts = batch["words"][row].values, np.asarray(batch["counts"][row].values)
-                places = np.flatnonzero(np.asarray(pc.not_equal(words, "")))
-                hashes, _ = hashed_words(words, "spaced")
-                bucket = (hashes % np.uint64(buckets)).astype(np.int64)
-                for key in np.unique(bucket):
-                    own = places[bucket == key]
+                part = _part_of(np.frombuffer(batch["hashes"][row].as_py(), np.uint64), parts)
+                for key in np.unique(part):
+                    own = np.flatnonzero(part == key)
                     columns = [
                         pa.array([int(key)], pa.int32()),
                         batch["chunk"].slice(row, 1),
-                        pa.array([own.astype("<u4").tobytes()], pa.binary()),
                         pa.ListArray.from_arrays([0, len(own)], words.take(pa.array(own))),
-                        pa.array([counts[own]], pa.list_(pa.int64())),
+                        pa.array([_packed(counts[own])], pa.binary()),
                     ]
-                    yield pa.RecordBatch.from_arrays(columns, ["bucket", "chunk", "places", "words", "counts"])
+                    yield pa.RecordBatch.from_arrays(columns, ["part", "chunk", "words", "amounts"])
 
     return deal
 
 
-def _merge(table: pa.Table) -> pa.Table:
-    """One row per bucket: its distinct words with their counts, and where each chunk needs them."""
-    table = table.combine_chunks()
-    words = pa.concat_arrays([value.values for value in table["words"]]).dictionary_encode()
-    codes = np.asarray(words.indices)
-    counts = np.bincount(codes, np.concatenate([np.asarray(value.values) for value in table["counts"]]), len(words.dictionary))
-    needs = np.split(codes.astype("<u4"), np.cumsum([len(value) for value in table["words"]])[:-1])
+def _answers(table: pa.Table, step: int, places: list[np.ndarray], n_keys: int) -> pa.Table:
+    """Add up one part's amounts by the places of their keys; a row for each chunk has the totals it asked for.
+
+    Contexts have two amounts a key, all others one.
+    """
+    totals = np.zeros((n_keys, 2 if step == _STATES else 1), dtype=np.int64)
+    for place, amounts in zip(places, table["amounts"]):
+        totals[place] += _unpacked(amounts.as_py()).reshape(len(place), -1)
+    rest = [0] * (len(places) - 1)
     columns = {
-        "words": pa.ListArray.from_arrays([0, len(counts)], words.dictionary),
-        "counts": pa.array([counts.astype(np.int64)], pa.list_(pa.int64())),
-        "chunks": pa.array([table["chunk"].to_pylist()], pa.list_(pa.int64())),
-        "places": pa.array([table["places"].to_pylist()], pa.list_(pa.binary())),
-        "needs": pa.array([[need.tobytes() for need in needs]], pa.list_(pa.binary())),
+        "chunk": table["chunk"],
+        "step": pa.array([step] * len(places), pa.int32()),
+        "part": table["part"],
+        "totals": pa.array([_packed(totals[place].reshape(-1)) for place in places], pa.binary()),
+        "n_keys": pa.array([int((totals[:, 0] > 0).sum()), *rest], pa.int64()),
+        "n_total": pa.array([int(totals[:, 0].sum()), *rest], pa.int64()),
     }
     return pa.table(columns)
 
 
-def _symbols(packed: pa.RecordBatch | pa.Table, row: int, frequent: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Symbols of a chunk's tokens, each text's end included, their codes (-1 for an end), and the texts' sizes."""
-    sizes = np.asarray(packed["sizes"][row].values)
-    codes = np.frombuffer(packed["codes"][row].as_py(), "<u4").astype(np.int64)
-    of_word = np.asarray(pc.fill_null(pc.index_in(packed["words"][row].values, frequent), _OTHER - _FIRST)) + _FIRST
-    ends = np.cumsum(sizes)
-    return np.insert(of_word[codes], ends, _END), np.insert(codes, ends, -1), sizes + 1
-
+def _add_words(table: pa.Table) -> pa.Table:
+    """The corpus counts of one part's words."""
+    table = table.combine_chunks()
+    words = pa.concat_arrays([value.values for value in table["words"]]).dictionary_encode()
+    ends = np.cumsum([len(value) for value in table["words"]])
+    return _answers(table, _WORDS, np.split(np.asarray(words.indices), ends[:-1]), len(words.dictionary))
 
-def _contexts(symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length, the places that have so many frequent words before them in their text, and those words' key."""
-    places, keys = np.arange(len(symbols)), np.zeros(len(symbols), dtype=np.uint64)
-    yield 0, places, keys
-    for depth in range(1, DEPTH + 1):
-        keys, places = keys[places >= depth], places[places >= depth]
-        before = symbols[places - depth]
-        frequent = before >= _FIRST
-        places = places[frequent]
-        keys = keys[frequent] | (before[frequent].astype(np.uint64) << np.uint64(_BITS * (depth - 1)))
-        yield depth, places, keys
 
+def _add_hashes(step: int):
+    """The corpus totals of one part's hashes."""
 
-def _count_contexts(frequent: pa.Array):
-    """Counts of each context with each next symbol over the training texts of each chunk."""
+    def add(table: pa.Table) -> pa.Table:
+        asked = [np.cumsum(_unpacked(steps.as_py()).view(np.uint64)) for steps in table["keys"]]
+        keys = np.sort(np.concatenate(asked))
+        keys = keys[np.append(True, keys[1:] != keys[:-1])]
+        return _answers(table, step, [np.searchsorted(keys, own).astype(np.uint32) for own in asked], len(keys))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                symbols, _, sizes = _symbols(batch, row, frequent)
-                flags = np.unpackbits(np.frombuffer(batch["train"][row].as_py(), np.uint8), count=len(sizes)).astype(bool)
-                train = np.repeat(flags, sizes)
-                for _, places, keys in _contexts(symbols):
-                    learned = train[places]
-                    following = symbols[places[learned]].astype(np.uint64) << np.uint64(48)
-                    found, counts = np.unique(keys[learned] | following, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts, pa.int64())], ["key", "n"])
-
-    return count
-
-
-class SuffixTree:
-    """The states by key, and log probabilities of the next symbols seen in them."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, n_symbols: int) -> None:
-        self.n_symbols = n_symbols
-        self.states = np.zeros(1, dtype=np.uint64)
-        root = (keys & _CONTEXT) == 0
-        first = np.bincount((keys[root] >> np.uint64(48)).astype(np.int64), counts[root], n_symbols) + 1e-9
-        rows = {0: first / first.sum()}
-        contexts, state = np.unique(keys & _CONTEXT, return_inverse=True)
-        by_state = np.split(np.argsort(state, kind="stable"), np.cumsum(np.bincount(state))[:-1]) if len(keys) else []
-        # Contexts ascend with their length, so the shorter one is always settled before.
-        for context, own in zip(contexts.tolist(), by_state):
-            if not context:
-                continue
-            depth = -(-context.bit_length() // _BITS)
-            shorter = context & ((1 << _BITS * (depth - 1)) - 1)
-            while shorter not in rows:
-                shorter &= (1 << _BITS * (-(-shorter.bit_length() // _BITS) - 1)) - 1
-            seen = np.bincount((keys[own] >> np.uint64(48)).astype(np.int64), counts[own], n_symbols)
-            shares, parent = seen / seen.sum(), rows[shorter]
-            used = shares > 0
-            # Counts that differ by chance alone diverge by about 0.7 bits per symbol and occurrence.
-            chance = 2 * used.sum() / seen.sum()
-            if (shares[used] * np.log2(shares[used] / parent[used])).sum() >= LEAST_DIVERGENCE + chance:
-                rows[context] = (seen + PARENT_WEIGHT * parent) / (seen.sum() + PARENT_WEIGHT)
-        self.states = np.array(sorted(rows), dtype=np.uint64)
-        self.chances = np.log10(np.array([rows[key] for key in self.states.tolist()], dtype=np.float32))
-
-    def score(self, symbols: np.ndarray) -> np.ndarray:
-        """Log10 probability of each symbol after the longest context that is a state."""
-        state = np.zeros(len(symbols), dtype=np.int64)
-        for depth, places, keys in _contexts(symbols):
-            if depth:
-                found = np.minimum(np.searchsorted(self.states, keys), len(self.states) - 1)
-                hit = self.states[found] == keys
-                state[places[hit]] = found[hit]
-        return self.chances[state, symbols]
-
-
-def learn_tree(packed: DataFrame, frequent: pa.Array) -> SuffixTree:
-    """Count contexts over all training texts and build the tree from the common ones."""
-    columns = packed.select("sizes", "train", "codes", "words")
-    counted = columns.mapInArrow(_count_contexts(frequent), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    counted = staged(counted.withColumn("context", F.col("key").bitwiseAND(F.lit(int(_CONTEXT)))), "contexts")
-    totals = counted.groupBy("context").agg(F.sum("n").alias("total"))
-    places = totals.where("context = 0").agg(F.max("total")).first()[0] or 0
-    common = counted.join(totals.where(F.col("total") >= LEAST_SHARE * places), "context").select("key", "n").toArrow()
-    return SuffixTree(np.asarray(common["key"]).view(np.uint64), np.asarray(common["n"]), len(frequent) + _FIRST)
-
-
-def _send_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each chunk, the corpus counts of its words."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            counts = np.asarray(batch["counts"][row].values)
-            for chunk, places, need in zip(*(batch[name][row].as_py() for name in ("chunks", "places", "needs"))):
-                values = [chunk, places, counts[np.frombuffer(need, "<u4")].astype("<i8").tobytes()]
-                kinds = [pa.int64(), pa.binary(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], ["chunk", "places", "counts"])
+    return add
 
 
-def _sum_documents(tree, frequent: pa.Array, tokens: int, distinct: int, documents: int, others: int):
-    """Per document, the sums over its tokens.
+class _Chunk:
+    """A chunk's tokens, each text's end included, with the totals that the corpus has sent so far.
 
-    `tokens`, `distinct` and `documents` are those of training, `others` the tokens that are no symbol of their own.
+    `counts[n]` says how often training texts hold each token after the `n`
+    words before it, and `contexts[n]` how often they hold these `n` words;
+    both are 0 where the words are no common context.
     """
-    every, words = np.log10(tokens + distinct + 1), distinct - (documents > 0)
+
+    def __init__(self, packed: pa.Table, answers: pa.Table, parts: int, tokens: int, documents: int) -> None:
+        self.answers = answers.select(["step", "part", "totals"]).sort_by([("step", "ascending"), ("part", "ascending")])
+        sizes = _unpacked(packed["sizes"][0].as_py())
+        flags = np.unpackbits(np.frombuffer(packed["train"][0].as_py(), np.uint8), count=len(sizes))
+        hashes = np.frombuffer(packed["hashes"][0].as_py(), np.uint64)
+        codes = np.insert(_unpacked(packed["codes"][0].as_py()), np.cumsum(sizes), -1)
+        self.sizes = sizes + 1
+        self.train = np.repeat(flags, self.sizes)
+        self.is_end = codes < 0
+        self.words = np.append(hashes, _END)[codes]
+        self.place = np.arange(len(codes)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        known = np.full(len(hashes) + 1, documents)
+        known[np.argsort(_part_of(hashes, parts), kind="stable")] = self._totals(_WORDS)
+        self.counts, self.contexts = [known[codes]], [np.full(len(codes), tokens)]
+
+    def _totals(self, step: int) -> np.ndarray:
+        own = self.answers.filter(pc.equal(self.answers["step"], step))["totals"]
+        return np.concatenate([np.zeros(0, np.int64), *(_unpacked(totals.as_py()) for totals in own)])
+
+    def continuations(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places whose token after `depth` words needs a count from the corpus, and the hashes of these words and the token."""
+        context = np.append(0, self.counts[-1][:-1])
+        context[(self.place < depth) | (context < LEAST_COUNT)] = 0
+        # What never follows fewer words never follows more.
+        places = np.flatnonzero((context > 0) & (self.counts[-1] > 0))
+        self.contexts.append(context)
+        self.counts.append(np.zeros_like(context))
+        return places, gram_hashes(self.words, depth + 1)[places - depth]
+
+    def learn(self, depths: int) -> None:
+        """Take in the counts of tokens after up to `depths` words."""
+        for depth in range(1, depths + 1):
+            places, hashes = self.continuations(depth)
+            self.counts[depth][places] = self._totals(depth)[np.unique(hashes, return_inverse=True)[1]]
+
+    def states(self) -> tuple[list[np.ndarray], np.ndarray]:
+        """For each length, the places after a common context, and the hashes of all these contexts."""
+        places = [np.flatnonzero(context) for context in self.contexts[1:]]
+        return places, np.concatenate([gram_hashes(self.words, n)[own - n] for n, own in enumerate(places, 1)])
+
+    def divergence(self, depth: int, places: np.ndarray) -> np.ndarray:
+        """What each place adds to its context's divergence from the one a word shorter, and to its distinct next tokens."""
+        count, shorter = (np.maximum(1, self.counts[n][places]) for n in (depth, depth - 1))
+        bits = np.log2(count / self.contexts[depth][places]) - np.log2(shorter / self.contexts[depth - 1][places])
+        return np.stack([bits, 1 / count]) * self.train[places]
+
+    def scores(self, distinct: int) -> np.ndarray:
+        """Log10 probability of each token after the longest context that is a state."""
+        tokens, documents = int(self.contexts[0][0]), int(self.counts[0][self.is_end][0])
+        seen = self.counts[0] - np.where(self.is_end, 0, DISCOUNT)
+        chance = np.where(self.counts[0] > 0, seen, DISCOUNT * distinct or 1) / (tokens + (not distinct) + (not documents))
+        places, hashes = self.states()
+        totals = self._totals(_STATES).reshape(-1, 2)[np.unique(hashes, return_inverse=True)[1]] / _ONE
+        for depth, own in enumerate(places, 1):
+            bits, followers = totals[: len(own)].T
+            totals, followers, total = totals[len(own) :], np.rint(followers), self.contexts[depth][own]
+            # Counts that differ by chance alone diverge by about 0.7 bits per distinct token and occurrence.
+            is_state = bits >= LEAST_DIVERGENCE * total + 2 * followers
+            own, followers, total = own[is_state], followers[is_state], total[is_state]
+            chance[own] = (np.maximum(0, self.counts[depth][own] - DISCOUNT) + DISCOUNT * followers * chance[own]) / total
+        return np.log10(chance)
+
+
+def _ask(step: int, parts: int, tokens: int, documents: int):
+    """Each chunk's distinct hashes of a step with their amounts in it, split by part."""
+
+    def ask(packed: pa.Table, answers: pa.Table) -> pa.Table:
+        chunk = _Chunk(packed, answers, parts, tokens, documents)
+        chunk.learn(step - 1)
+        if step == _STATES:
+            places, hashes = chunk.states()
+            amounts = np.concatenate([chunk.divergence(depth, own) for depth, own in enumerate(places, 1)], axis=1) * _ONE
+        else:
+            places, hashes = chunk.continuations(step)
+            amounts = chunk.train[places][None]
+        keys, inverse = np.unique(hashes, return_inverse=True)
+        sums = np.stack([np.rint(np.bincount(inverse, each, len(keys))).astype(np.int64) for each in amounts], axis=1)
+        found, starts = np.unique(_part_of(keys, parts), return_index=True)
+        spans = [*zip(starts, np.append(starts[1:], len(keys)))]
+        columns = {
+            "part": pa.array(found, pa.int32()),
+            "chunk": pa.array([packed["chunk"][0].as_py()] * len(found), pa.int64()),
+            "keys": pa.array([_packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
+            "amounts": pa.array([_packed(sums[a:b].reshape(-1)) for a, b in spans], pa.binary()),
+        }
+        return pa.table(columns)
+
+    return ask
+
+
+def _sum_documents(parts: int, tokens: int, distinct: int, documents: int):
+    """Per document, the sums over its tokens. `tokens`, `distinct` words and `documents` are those of training."""
+    every = np.log10(tokens + distinct + (documents > 0) + 1)
 
     def add(packed: pa.Table, answers: pa.Table) -> pa.Table:
-        symbols, codes, sizes = _symbols(packed.combine_chunks(), 0, frequent)
-        counts = np.zeros(int(codes.max(initial=0)) + 2)
-        for places, known in zip(answers["places"].to_pylist(), answers["counts"].to_pylist()):
-            counts[np.frombuffer(places, "<u4")] = np.frombuffer(known, "<i8")
-        counts[-1] = documents
-        rare = np.log10(np.where(counts > 0, np.maximum(counts - DISCOUNT, 0), max(1.0, DISCOUNT * (words - len(frequent)))) / max(1, others))
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        scores = tree.value.score(symbols) + np.where(symbols == _OTHER, np.minimum(rare, 0)[codes], 0)
-        base = np.log10(counts + 1)[codes]
+        chunk = _Chunk(packed, answers, parts, tokens, documents)
+        chunk.learn(DEPTH)
+        owner, sizes = np.repeat(np.arange(len(chunk.sizes)), chunk.sizes), chunk.sizes
         return pa.table(
             {
                 "doc_id": packed["ids"].combine_chunks()[0].values,
                 "n_tokens": pa.array(sizes, pa.int64()),
-                "n_known": pa.array(np.bincount(owner, counts[codes] > 0, len(sizes)).astype(np.int64)),
-                "base_score": np.bincount(owner, base, len(sizes)) - sizes * every,
-                "score": np.bincount(owner, scores, len(sizes)),
+                "n_known": pa.array(np.bincount(owner, chunk.counts[0] > 0, len(sizes)).astype(np.int64)),
+                "base_score": np.bincount(owner, np.log10(chunk.counts[0] + 1), len(sizes)) - sizes * every,
+                "score": np.bincount(owner, chunk.scores(distinct), len(sizes)),
             }
         )
 
@@ -260,24 +286,26 @@ def score_documents(documents: DataFrame, is_training: Column) -> DataFrame:
     count, `score` that of the tree; both are log10 probabilities learned from
     the rows where `is_training` holds.
     """
-    spark, kind = documents.sparkSession, documents.schema["doc_id"].dataType.simpleString()
+    kind = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select("doc_id", "text", F.coalesce(is_training, F.lit(False)).alias("train"))
     size, learned = texts.agg(F.sum(F.octet_length("text")), F.count(F.when(F.col("train"), 1))).first()
-    buckets = 1 + (size or 0) // BUCKET_TEXT
-    schema = f"chunk long, ids array<{kind}>, sizes array<long>, train binary, codes binary, {_WORDS}"
+    parts = 1 + (size or 0) // PART_TEXT
+    schema = f"chunk long, ids array<{kind}>, sizes binary, train binary, codes binary, hashes binary, words array<string>, counts array<long>"
     packed = staged(texts.mapInArrow(_pack, schema), "chunks")
-    dealt = packed.select("chunk", "words", "counts").mapInArrow(_deal(buckets), f"bucket int, chunk long, places binary, {_WORDS}")
-    merged = dealt.groupBy("bucket").applyInArrow(_merge, f"{_WORDS}, chunks array<long>, places array<binary>, needs array<binary>")
-    vocabulary = staged(merged, "vocabulary")
-    words = vocabulary.select(F.explode(F.arrays_zip("words", "counts")).alias("word")).select("word.*")
-    totals = words.agg(F.sum("counts"), F.count(F.when(F.col("counts") > 0, 1))).first()
-    tokens, distinct = (totals[0] or 0) + learned, totals[1] + (learned > 0)
-    common = words.where(F.col("counts") >= max(1, FREQUENT_SHARE * tokens)).orderBy("words").toArrow()
-    frequent = pa.array(common["words"].to_pylist(), pa.string())
-    others = tokens - learned - sum(common["counts"].to_pylist())
-    tree = spark.sparkContext.broadcast(learn_tree(packed, frequent))
-    answers = vocabulary.mapInArrow(_send_back, "chunk long, places binary, counts binary")
+    dealt = packed.select("chunk", "hashes", "words", "counts").mapInArrow(
+        _deal_words(parts), "part int, chunk long, words array<string>, amounts binary"
+    )
+    answers = staged(dealt.groupBy("part").applyInArrow(_add_words, _ANSWERS), "word-counts")
+    distinct, words = answers.agg(F.sum("n_keys"), F.sum("n_total")).first()
+    distinct, tokens = distinct or 0, (words or 0) + learned
+    # Kept by chunk, so that only the answers move in each step.
+    placed = packed.drop("words", "counts").repartition(1 + (size or 0) // (4 * CHUNK_TEXT), "chunk").persist(StorageLevel.DISK_ONLY)
+    for step in range(1, _STATES + 1):
+        together = placed.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+        asked = together.applyInArrow(_ask(step, parts, tokens, learned), "part int, chunk long, keys binary, amounts binary")
+        answers = answers.union(staged(asked.groupBy("part").applyInArrow(_add_hashes(step), _ANSWERS), "context-totals"))
     result = f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double"
-    together = packed.drop("counts", "train").groupBy("chunk").cogroup(answers.groupBy("chunk"))
-    scored = together.applyInArrow(_sum_documents(tree, frequent, tokens, distinct, learned, others), result)
+    together = placed.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+    scored = staged(together.applyInArrow(_sum_documents(parts, tokens, distinct, learned), result), "scores")
+    placed.unpersist()
     return scored.withColumn("train_tokens", F.lit(tokens).cast("long"))

@@ -168,6 +168,40 @@ def test_scores_match_word_counts_and_beat_them_on_new_texts(spark, odd):
     assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
 
 
+def test_every_common_context_predicts_the_next_word(spark, monkeypatch):
+    # A made-up phrase of words that are rare in a large corpus, seen just often enough.
+    monkeypatch.setattr(suffix_tree, "CHUNK_TEXT", 40_000)
+    monkeypatch.setattr(suffix_tree, "PART_TEXT", 100_000)
+    texts = {i: prose(i, 900) + (" north quay ferry landing" if i % 5 else "") for i in range(1, 100)}
+    texts |= {100: "north quay ferry landing", 105: "x ferry landing north", 106: None}
+    found = by_id(suffix_tree.score_documents(documents(spark, texts), F.col("doc_id") % 5 != 0))
+    tokens = {i: [*SPACED.findall(lower(text)), ""] for i, text in texts.items()}
+    following = collections.defaultdict(collections.Counter)
+    for words in (tokens[i] for i in tokens if i % 5):
+        for at, n in itertools.product(range(len(words)), range(4)):
+            if n <= at:
+                following[tuple(words[at - n : at])][words[at]] += 1
+    counts = {context: sum(after.values()) for context, after in following.items()}
+    states = set()
+    for context, after in following.items():
+        if context and counts[context] >= suffix_tree.LEAST_COUNT:
+            shorter = context[1:]
+            bits = sum(n * math.log2(n / counts[context] * counts[shorter] / following[shorter][word]) for word, n in after.items())
+            if bits >= suffix_tree.LEAST_DIVERGENCE * counts[context] + 2 * len(after):
+                states.add(context)
+    assert {("north",), ("quay",), ("ferry",)} <= states
+    for i, words in tokens.items():
+        score = 0
+        for at, word in enumerate(words):
+            seen = following[()][word]
+            chance = (seen - 0.75 * (word != "") if seen else 0.75 * (len(following[()]) - 1)) / counts[()]
+            for context in (tuple(words[at - n : at]) for n in range(1, min(3, at) + 1)):
+                if context in states:
+                    chance = (max(0, following[context][word] - 0.75) + 0.75 * len(following[context]) * chance) / counts[context]
+            score += math.log10(chance)
+        assert math.isclose(found[i].score, score, rel_tol=1e-9)
+
+
 def test_largest_products_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(nearest, "BUCKET_ROWS", 50)
     rng = np.random.default_rng(5)
