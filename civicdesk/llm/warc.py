@@ -181,15 +181,24 @@ def read_block(path: str, offset: int, length: int) -> list[list]:
     return [json.loads(line) for line in zlib.decompress(read_range(path, offset, length)).decode().split("\n")]
 
 
-def lookup(directory: DataFrame, url: str) -> list[dict]:
-    """The records of every capture of a URL, read through the index."""
-    key, found = url_key(url), []
-    for block in directory.where((F.col("first_key") <= key) & (F.col("last_key") >= key)).orderBy("part", "number").collect():
-        lines = read_block(block["path"], block["offset"], block["length"])
-        first = bisect.bisect_left(lines, key, key=lambda line: line[0])
-        last = bisect.bisect_right(lines, key, key=lambda line: line[0])
-        found += [parse_record(read_range(*line[2:])) for line in lines[first:last]]
-    return found
+def lookup(directory: DataFrame, url: str) -> DataFrame:
+    """The records of every capture of a URL with their payloads; tasks search the index blocks that may hold it."""
+    key = url_key(url)
+    blocks = directory.where((F.col("first_key") <= key) & (F.col("last_key") >= key)).select("path", "offset", "length")
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
+        names = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
+        for batch in batches:
+            for block in batch.to_pylist():
+                lines = read_block(block["path"], block["offset"], block["length"])
+                first = bisect.bisect_left(lines, key, key=lambda line: line[0])
+                last = bisect.bisect_right(lines, key, key=lambda line: line[0])
+                for line in lines[first:last]:
+                    yield pa.RecordBatch.from_pylist([parse_record(read_range(*line[2:]))], schema=pa.schema([*zip(names, kinds)]))
+
+    listed = blocks.repartition(max(1, blocks.count()), "path", "offset")
+    return listed.mapInArrow(records, f"{_RECORD_SCHEMA}, payload binary")
 
 
 def read_archives(directory: DataFrame) -> DataFrame:

@@ -226,7 +226,8 @@ def test_archives_round_trip_and_look_up(spark):
         got = found[page_id]
         assert (got.payload_bytes, got.payload_digest, got.refers_to) == (len(html.encode()), digest, first)
         assert got.record_type == ("revisit" if first else "response")
-    assert [record["page_id"] for record in warc.lookup(directory, "http://a.example.com/x")] == [1, 3]
+    captures = warc.lookup(directory, "http://a.example.com/x").orderBy("page_id").collect()
+    assert [(record.page_id, record.payload) for record in captures] == [(1, "<p>é</p>".encode()), (3, None)]
 
 
 def _least_cost(roles, state=chat.START):
