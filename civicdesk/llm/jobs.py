@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicdesk.llm import chat, decontaminate, language, mixing, nearest, neardup, repeats, suffix_tree, tokens, warc
+from civicdesk.llm import chat, decontaminate, divergence, language, mixing, nearest, neardup, pieces, repeats, search, suffix_tree, tokens, warc
 from civicdesk.sources.tables import read_table
 
 END_ID = 2
@@ -24,6 +24,11 @@ def tokenizer_definition(name: str = "word_bpe_49k.json", folder: str | None = N
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+def piece_model(name: str = "piece_bpe_32k.model", folder: str | None = None) -> bytes:
+    """A sentence piece model, from `folder` or else the folder that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words the mix takes from every document, with its source's size and target."""
     mixed = mixing.mix_sources(read_table(spark, folder, "documents"))
@@ -97,3 +102,24 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once strings of 50 bytes that an earlier one holds are removed."""
     left = repeats.without_repeats(read_table(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's sentence pieces and of the text decoded from them."""
+    encoded = pieces.encode_texts(read_table(spark, folder, "documents"), piece_model())
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that stand out in each source."""
+    return divergence.audit_sources(read_table(spark, folder, "documents"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best."""
+    return search.search_corpus(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

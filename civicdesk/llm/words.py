@@ -20,7 +20,8 @@ CHUNK_BYTES = 4 << 20
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 # Letters and digits of ASCII, and every byte of a character beyond ASCII.
 _ALNUM = np.array([c >= 0x80 or chr(c).isalnum() for c in range(256)])
-WORD_BYTES = {"spaced": ~SPACES, "alnum": _ALNUM}
+_LETTERS = np.array([c >= 0x80 or chr(c).isalpha() for c in range(256)])
+WORD_BYTES = {"spaced": ~SPACES, "alnum": _ALNUM, "letters": _LETTERS}
 LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], dtype=np.uint8)
 
 
@@ -116,6 +117,19 @@ def hashed_words(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
     return _hash_spans(raw, starts, ends), np.searchsorted(starts, offsets)
 
 
+def distinct_words(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray, pa.StringArray]:
+    """Every word of a text column as its place among the distinct ones, each text's offsets in them, and the distinct words.
+
+    Words are compared whole, with A-Z as a-z; `kind` is as in `hashed_words`, or "letters".
+    """
+    raw, offsets = text_buffer(column)
+    starts, ends = word_bounds(raw, offsets, kind)
+    letters = LOWER[raw[WORD_BYTES[kind][raw]]]
+    bounds = np.append(0, np.cumsum(ends - starts))
+    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(letters)).dictionary_encode()
+    return np.asarray(words.indices), np.searchsorted(starts, offsets), words.dictionary.cast(pa.string())
+
+
 def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """The hash of every run of `n` consecutive word hashes; run i starts at word i."""
     count = len(words) - n + 1
