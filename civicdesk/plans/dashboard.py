@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicdesk.functions.filters import DashboardFilter
+from civicdesk.operators.selection import first_rows
 from civicdesk.operators.topk import dominant_value, grouped_counts, key_order, top_counts, top_counts_per_group
 
 # The dashboard's default state, as of its default day.
@@ -151,14 +152,14 @@ def geo_points(filtered: DataFrame, n: int = 10_000) -> DataFrame:
     """Up to n located rows for the map, the same ones for the same input.
 
     The choice is the n smallest by a hash of the row, which spreads over the
-    whole table like a sample but is repeatable; it is a bounded top-k, not
-    a sort of all rows.
+    whole table like a sample but is repeatable. Rows are counted by the first
+    bits of the hash, so only a few are sorted.
     """
     located = filtered.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     points = located.select("latitude", "longitude", "borough")
-    return points.orderBy(
-        F.xxhash64("latitude", "longitude", "borough"), "latitude", "longitude", F.col("borough").asc_nulls_last()
-    ).limit(n)
+    place = F.xxhash64("latitude", "longitude", "borough")
+    order = [place, F.col("latitude"), F.col("longitude"), F.col("borough").asc_nulls_last()]
+    return first_rows(points, n, order, [F.shiftright(place, 48)])
 
 
 def daily_status_counts(filtered: DataFrame) -> DataFrame:

@@ -23,8 +23,9 @@ The keys loaded so far are kept as a union of the staged batches (small
 file scans), merged into a reliable checkpoint every few additions, so a run
 does not rescan the table's many small appended files.
 
-The replay can be stopped and started again: runs already in the ledger are
-skipped and the cursor resumes from the ledger.
+The replay can be stopped at any point and started again: what was being
+appended is completed with its ledger rows, runs in the ledger are skipped, and
+the cursor resumes from the ledger.
 """
 
 from __future__ import annotations
@@ -39,7 +40,6 @@ from civicdesk.operators.normalize import typed_records
 from civicdesk.operators.windows import new_rows_only
 from civicdesk.plans.ingest import (
     LEDGER_COLUMNS,
-    LEDGER_SCHEMA,
     Cursor,
     Ingest,
     RunOutcome,
@@ -132,7 +132,7 @@ class Replay:
         # row groups of other runs.
         typed = typed_records(fetched, keep=["run_id", "record"]).withColumn("reason", reject_reason())
         staged = self.ingest.stage(typed.hint("rebalance", "run_id").sortWithinPartitions("run_id"), "typed")
-        self.ingest.write_rejects(reject_rows(staged))
+        self.ingest.write_rejects(reject_rows(staged), f"replay-{min((spec.run_id for spec in self.schedule), default=0)}")
         self.counts = {
             row.run_id: (row.fetched, row.rejected)
             for row in staged.groupBy("run_id")
@@ -150,8 +150,9 @@ class Replay:
 
     def run(self, raw: DataFrame, runs: DataFrame) -> DataFrame:
         """Replay every run not yet in the ledger; returns the ledger."""
-        self.prepare(raw, runs)
         ingest = self.ingest
+        ingest.finish_stopped()
+        self.prepare(raw, runs)
         committed = {row.run_id for row in ingest.ledger().select("run_id").collect()}
         cursor = ingest.resume_cursor()
         self.known = KnownKeys(self.lake.read())
@@ -193,10 +194,12 @@ class Replay:
             outcome = RunOutcome(spec.run_id, mode, spec.run_time, spec.window_start, fetched, rejected, cursor=cursor)
         else:
             candidates = self.loadable.where(F.col("run_id") == F.lit(spec.run_id))
-            outcome = self.ingest.load(candidates, spec, cursor, known=self.known.df)
+            outcome = self.ingest.prepare(candidates, spec, cursor, known=self.known.df)
             outcome.fetched, outcome.rejected = fetched, rejected
             if outcome.written:
+                self.ingest.commit([outcome], outcome.extra["path"], [seq])
                 self.known.add(outcome.extra["batch"])
+                return outcome
         self.ingest.record(outcome, seq)
         return outcome
 
@@ -246,18 +249,18 @@ class Replay:
                 capped = (seq, spec)
                 break
             settled.append((seq, spec))
+        batch_path = None
         written_runs = [spec.run_id for _, spec in settled if spec.valid and counts.get(spec.run_id, 0)]
         if written_runs:
             batch = eligible.where(F.col("run_id").isin(written_runs)).select(*REQUEST_COLUMNS)
-            staged = self.ingest.stage(batch, f"group-{start}")
-            self.lake.append(staged)
-            self.known.add(staged)
+            batch_path = self.ingest.new_stage_path(f"group-{start}")
+            staged = self.ingest.stage(batch, path=batch_path)
 
-        rows = []
+        outcomes = []
         running = cursor
         for seq, spec in settled:
             if not spec.valid:
-                rows.append(RunOutcome(spec.run_id, "failed", None, None, cursor=running).ledger_row(seq))
+                outcomes.append(RunOutcome(spec.run_id, "failed", None, None, cursor=running))
                 continue
             fetched, rejected = self.counts.get(spec.run_id, (0, 0))
             written = counts.get(spec.run_id, 0)
@@ -267,10 +270,11 @@ class Replay:
             outcome = RunOutcome(
                 spec.run_id, "incremental", spec.run_time, spec.window_start, fetched, rejected, written, False, running
             )
-            rows.append(outcome.ledger_row(seq))
-        if rows:
-            ledger = spark.createDataFrame(rows, LEDGER_SCHEMA)
-            ledger.coalesce(1).write.mode("append").parquet(self.lake.ledger_path)
+            outcomes.append(outcome)
+        if outcomes:
+            self.ingest.commit(outcomes, batch_path, [seq for seq, _ in settled])
+        if batch_path:
+            self.known.add(staged)
         handled = len(settled)
         if capped is not None:
             seq, spec = capped

@@ -22,8 +22,7 @@ from civicdesk.sources.lake import RequestLake
 def dedupe_table_rewrite(spark: SparkSession, lake: RequestLake) -> RequestLake:
     """Replace the lake's table by its newest-per-key version; returns the lake."""
     current = lake.read()
-    versions = lake.versions().agg(F.max("version").alias("v")).first().v
-    version = 1 if versions is None else versions + 1
+    version = lake.next_version()
     target = f"{lake.root}/table-v{version}"
 
     # Observed on the scan, below the shuffle, so it is always reported.
@@ -37,5 +36,5 @@ def dedupe_table_rewrite(spark: SparkSession, lake: RequestLake) -> RequestLake:
         .parquet(target)
     )
     rows = spark.read.parquet(target).count()
-    lake.publish(target, version, rows, dropped.get["null_keys"])
+    lake.publish(version, target, rows=rows, dropped_null_keys=dropped.get["null_keys"])
     return lake

@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "snappy",
+    # The paged API source sends predicates with its requests and needs this.
+    "spark.sql.python.filterPushdown.enabled": "true",
 }
 
 
@@ -61,9 +63,12 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(frame: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """The same rows, written once to a new folder and read from there."""
+    frame.write.partitionBy(*partition_by).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def staged(frame: DataFrame, label: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """The same rows, written once to a new shared folder and read from there."""
-    spark = frame.sparkSession
-    path = new_workspace(spark, label)
-    frame.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return stored(frame, new_workspace(frame.sparkSession, label), partition_by)

@@ -4,10 +4,11 @@ A lake is one root folder holding:
 
 * `table/`   the request table, Snappy Parquet under `year=YYYY/month=MM/`,
   partition values only in folder names;
-* `rejects/` fetched records that could not be loaded, filed by run;
+* `rejects/` fetched records that could not be loaded, filed by the batch they came in;
 * `archive/` the untouched fetched records, one JSON record per line, filed
   by run date and run (a record that holds a line break is one JSON string);
-* `ledger/`  one row per ingest run, appended as the run's last step.
+* `ledger/`  one row per ingest run, appended as the run's last step;
+* `ledger-noted/` what is being appended, so that a stop can be made good.
 
 Appends never replace a month: two batches of the same month are both kept.
 Writes go through a `rebalance` on the partition columns, so adaptive
@@ -38,6 +39,21 @@ VERSION_SCHEMA = T.StructType(
         T.StructField("path", T.StringType(), True),
         T.StructField("rows", T.LongType(), True),
         T.StructField("dropped_null_keys", T.LongType(), True),
+        T.StructField("inserted", T.LongType(), True),
+        T.StructField("updated", T.LongType(), True),
+        # Months that lie in a folder of their own, as `year-month`, and that folder.
+        T.StructField("months", T.MapType(T.StringType(), T.StringType()), True),
+    ]
+)
+
+REJECT_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType(), True),
+        T.StructField("reason", T.StringType(), True),
+        T.StructField("unique_key", T.StringType(), True),
+        T.StructField("created_text", T.StringType(), True),
+        T.StructField("record", T.StringType(), True),
+        T.StructField("batch", T.StringType(), True),
     ]
 )
 
@@ -169,6 +185,11 @@ def show_partitions(spark: SparkSession, qualified_table: str) -> DataFrame:
     return spark.sql(f"SHOW PARTITIONS {qualified_table}")
 
 
+def _partition_spec(place: str) -> str:
+    """`year=2025/month=02` as it is written in SQL."""
+    return ", ".join(f"{name}='{value}'" for name, value in (part.split("=") for part in place.split("/")))
+
+
 class RequestLake:
     """Folders of one request table and its rejects, archive and ledger."""
 
@@ -178,33 +199,54 @@ class RequestLake:
         self.rejects_path = f"{self.root}/rejects"
         self.archive_path = f"{self.root}/archive"
         self.ledger_path = f"{self.root}/ledger"
-        self.pending_path = f"{self.root}/pending"
         self.versions_path = f"{self.root}/versions"
         self.work_path = f"{self.root}/work"
         self.registered_table: str | None = None
-        self.table_path = self.current_version_path()
-
-    def current_version_path(self) -> str:
-        """The table folder readers should use: the last published version."""
-        latest = (
-            read_or_empty(self.spark, VERSION_SCHEMA, self.versions_path)
-            .agg(F.max_by("path", "version").alias("path"))
-            .first()
-        )
-        return latest.path if latest.path else f"{self.root}/table"
+        self.table_path, self.months = self.current_version()
 
-    def publish(self, path: str, version: int, rows: int, dropped_null_keys: int) -> None:
-        """Switch readers to another table folder in one step.
+    def current_version(self) -> tuple[str, dict[str, str]]:
+        """Where the last published version of the table lies: its folder, and the months that have folders elsewhere."""
+        latest = self.versions().agg(F.max_by(F.struct("path", "months"), "version").alias("last")).first().last
+        return (latest.path, latest.months or {}) if latest else (f"{self.root}/table", {})
+
+    def next_version(self) -> int:
+        """The number of the version to publish next."""
+        return (self.versions().agg(F.max("version")).first()[0] or 0) + 1
+
+    def publish(self, version: int, path: str, months: dict[str, str] | None = None, **figures: int) -> None:
+        """Switch readers to other table folders in one step.
 
         A version is one appended row; readers resolve the latest row, so they
-        see the old folder or the new one, never a mix.
+        see the old folders or the new ones, never a mix. `figures` fill the
+        row's other columns.
         """
-        row = self.spark.createDataFrame([(version, path, rows, dropped_null_keys)], VERSION_SCHEMA)
+        values = {"version": version, "path": path, "months": months or {}, **figures}
+        row = self.spark.createDataFrame([tuple(values.get(name) for name in VERSION_SCHEMA.names)], VERSION_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.versions_path)
-        self.table_path = path
+        self.table_path, self.months = path, months or {}
         if self.registered_table:
-            self.spark.sql(f"ALTER TABLE {self.registered_table} SET LOCATION '{path}'")
-            discover_partitions(self.spark, self.registered_table)
+            self._point_partitions()
+
+    def _point_partitions(self) -> None:
+        """Make the catalog's partitions follow the published folders, one after another."""
+        for row in show_partitions(self.spark, self.registered_table).collect():
+            self.spark.sql(f"ALTER TABLE {self.registered_table} DROP PARTITION ({_partition_spec(row.partition)})")
+        for folder in {self.table_path, *self.months.values()}:
+            self.spark.sql(f"ALTER TABLE {self.registered_table} SET LOCATION '{folder}'")
+            for row in self._read_folder(folder).select(*PARTITION_COLUMNS).distinct().collect():
+                place = f"year={row.year}/month={row.month}"
+                self.spark.sql(f"ALTER TABLE {self.registered_table} ADD PARTITION ({_partition_spec(place)}) LOCATION '{folder}/{place}'")
+        self.spark.sql(f"ALTER TABLE {self.registered_table} SET LOCATION '{self.table_path}'")
+
+    def _in_folder(self, folder: str) -> Column:
+        """Whether a row's month lies in the folder; months without one of their own lie in the table's."""
+        month = F.concat_ws("-", *PARTITION_COLUMNS)
+        if folder == self.table_path:
+            return ~month.isin([*self.months])
+        return month.isin([name for name, own in self.months.items() if own == folder])
+
+    def _read_folder(self, folder: str) -> DataFrame:
+        return read_partitioned(self.spark, folder).where(self._in_folder(folder))
 
     def versions(self) -> DataFrame:
         return read_or_empty(self.spark, VERSION_SCHEMA, self.versions_path)
@@ -212,14 +254,34 @@ class RequestLake:
     def read(self) -> DataFrame:
         """The current table; through the catalog when registered, so partition
         listing comes from the catalog instead of the file system."""
-        if self.registered_table:
+        if self.registered_table and not self.months:
             return self.spark.table(self.registered_table)
-        return read_partitioned(self.spark, self.table_path)
+        table = self._read_folder(self.table_path) if self.months else read_partitioned(self.spark, self.table_path)
+        for folder in sorted(set(self.months.values())):
+            table = table.union(self._read_folder(folder))
+        return table
 
     def append(self, df: DataFrame) -> None:
-        write_partitioned(df, self.table_path, mode="append")
+        """Add rows to the folders that their months lie in."""
+        for folder in sorted({self.table_path, *self.months.values()}):
+            write_partitioned(df.where(self._in_folder(folder)) if self.months else df, folder, mode="append")
         self.refresh_partitions()
 
+    def file_rejects(self, rejects: DataFrame, batch: str) -> None:
+        """File fetched records that cannot be loaded under the batch they came in; filing a batch again replaces its records."""
+        (
+            rejects.withColumn("batch", F.lit(batch))
+            .hint("rebalance")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch")
+            .parquet(self.rejects_path)
+        )
+
+    def rejects(self) -> DataFrame:
+        """Every filed reject of runs and streams."""
+        return read_or_empty(self.spark, REJECT_SCHEMA, self.rejects_path)
+
     def register(self, database: str, table: str) -> str:
         """Declare the table in the catalog and keep its partitions discovered."""
         self.registered_table = declare_external_table(self.spark, database, table, self.table_path)

@@ -236,6 +236,34 @@ def test_replay_resumes_after_a_stop(spark):
     assert sorted(map(tuple, lake.read().collect())) == sorted(map(tuple, whole.read().collect()))
 
 
+@pytest.fixture(scope="module")
+def undisturbed(spark):
+    runs, records = _schedule(spark)
+    lake = lake_for(spark, "replay-unstopped")
+    return sorted(map(tuple, replay_runs(spark, lake, records, runs).collect())), sorted(map(tuple, lake.read().collect()))
+
+
+@pytest.mark.parametrize(("call", "appended"), [(1, 1), (2, None), (2, 1), (3, None)])
+def test_replay_stopped_while_appending_ends_alike(spark, monkeypatch, undisturbed, call, appended):
+    """The first append is that of a single run, the second that of a group, the third that of a capped run."""
+    runs, records = _schedule(spark)
+    lake = lake_for(spark, "replay-stopped")
+    append, calls = lake.append, []
+
+    def stop(rows):
+        calls.append(rows)
+        if len(calls) == call:
+            append(rows if appended is None else rows.limit(appended))
+            raise KeyboardInterrupt
+        append(rows)
+
+    monkeypatch.setattr(lake, "append", stop)
+    with pytest.raises(KeyboardInterrupt):
+        replay_runs(spark, lake, records, runs)
+    resumed = replay_runs(spark, RequestLake(spark, lake.root), records, runs)
+    assert (sorted(map(tuple, resumed.collect())), sorted(map(tuple, lake.read().collect()))) == undisturbed
+
+
 def test_first_run_with_nothing_fetched(spark):
     lake = lake_for(spark)
     ingest = Ingest(spark, lake)

@@ -41,10 +41,25 @@ def test_stream_ingest_resumes_without_duplicates_or_losses(spark):
     stream_ingest(spark, lake, raw_record_stream(spark, f"{source}/*"), checkpoint)
     table = lake.read()
     assert sorted(r.unique_key for r in table.collect()) == ["0", "1", "2", "3", "4", "5", "7", "8"]
-    rejects = spark.read.parquet(lake.rejects_path)
+    rejects = lake.rejects()
     assert [r.unique_key for r in rejects.collect()] == ["x"]
 
 
+def test_streams_with_their_own_checkpoints_keep_all_rejects(spark):
+    from civicdesk.plans.ingest import Ingest, RunSpec
+
+    root = new_workspace(spark, "two-streams")
+    lake = RequestLake(spark, f"{root}/lake")
+    # Made-up records that cannot be loaded, one for each way in.
+    rejected = [raw(spark, [{"unique_key": key, "created_date": "junk"}], run_id=i) for i, key in enumerate("abc")]
+    for i in (0, 1):
+        _write_part(rejected[i], f"{root}/source-{i}", 0)
+        for _ in range(2):
+            stream_ingest(spark, lake, raw_record_stream(spark, f"{root}/source-{i}/*"), f"{root}/checkpoint-{i}")
+    Ingest(spark, lake).run(rejected[2], RunSpec(2, dt.datetime(2025, 3, 31)))
+    assert sorted((row.run_id, row.unique_key) for row in lake.rejects().collect()) == [(0, "a"), (1, "b"), (2, "c")]
+
+
 def test_stream_quality_equals_batch_counts_after_restart(spark):
     root = new_workspace(spark, "quality")
     source = f"{root}/source"
@@ -71,12 +86,12 @@ def test_a_replayed_micro_batch_adds_nothing(spark):
 
     lake = RequestLake(spark, f"{new_workspace(spark, 'replayed-batch')}/lake")
     batch = _parts(spark)[0]
-    handle = _load_batch(spark, lake)
+    handle = _load_batch(spark, lake, "one")
     handle(batch, 0)
     first = sorted(map(tuple, lake.read().collect()))
     handle(batch, 0)
     assert sorted(map(tuple, lake.read().collect())) == first and len(first) == 6
-    assert spark.read.parquet(lake.rejects_path).count() == 1
+    assert lake.rejects().count() == 1
 
 
 def test_streams_read_a_file_and_a_folder_of_parts_alike(spark, tmp_path):
