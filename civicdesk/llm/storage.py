@@ -6,7 +6,9 @@ reports it in its rows, so files of failed attempts are never read.
 
 from __future__ import annotations
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 from urllib.parse import urlparse
 
 from pyarrow import fs
@@ -47,6 +49,18 @@ def read_range(location: str, offset: int, length: int) -> bytes:
         return file.read_at(length, offset)
 
 
+@contextlib.contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove each query's shuffle files as soon as it ends, for jobs whose steps are all written down."""
+    setting = "spark.sql.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def output_folder(spark: SparkSession, label: str) -> str:
     """A new shared folder for a job's binary files."""
     return new_workspace(spark, label)

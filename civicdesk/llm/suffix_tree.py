@@ -11,8 +11,8 @@ distinct token. What the discounts set free is shared out as in the longest
 shorter state. Without a context it is the probability of an unseen word; all
 unseen words count as one.
 
-No task holds the tree. Documents are packed in chunks, and the counts lie in
-parts dealt out by hash. In each step every chunk sends its distinct words,
+No task holds the tree. Documents are packed in chunks, written once; tasks read
+a chunk where it lies. The counts lie in parts dealt out by hash. In each step every chunk sends its distinct words,
 contexts with a next token, or contexts to their parts, where those of all
 chunks are added up, and gets the totals back. Traffic thus grows with what is
 distinct in a chunk, and a very common word or context is as cheap as any. A
@@ -30,10 +30,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import StorageLevel, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicdesk.llm.storage import new_file, open_output, output_folder, read_range, shuffles_removed
 from civicdesk.llm.words import chunks, gram_hashes, hashed_words
 from civicdesk.session import staged
 
@@ -68,54 +69,83 @@ def _part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chunks of documents as codes of their distinct words, with each word's hash and its count in training texts."""
-    number = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        for part in chunks(batch, "text", CHUNK_TEXT):
-            split = pc.ascii_split_whitespace(part.column("text").cast(pa.large_string()).fill_null(""))
-            # Lower-casing comes after the split, as Arrow mislays the offsets of a slice's lower-cased texts.
-            words = pc.ascii_lower(split.flatten()).dictionary_encode()
-            codes, offsets = np.asarray(words.indices), np.asarray(split.offsets, dtype=np.int64)
-            filled = np.asarray(pc.not_equal(words.dictionary, "")).astype(bool)
-            inside = filled[codes] if len(codes) else np.zeros(0, dtype=bool)
-            ends = np.append(0, np.cumsum(inside))[offsets - offsets[0]]
-            codes = (np.cumsum(filled) - 1)[codes[inside]] if len(codes) else np.zeros(0, np.int64)
-            distinct = words.dictionary.filter(pa.array(filled)).cast(pa.string())
-            flags = np.asarray(part.column("train").cast(pa.int8()), np.uint8)
-            counts = np.bincount(codes[np.repeat(flags, np.diff(ends)).astype(bool)], minlength=len(distinct))
-            ids = part.column("doc_id")
-            columns = [
-                pa.array([number], pa.int64()),
-                pa.ListArray.from_arrays([0, len(ids)], ids),
-                pa.array([_packed(np.diff(ends))], pa.binary()),
-                pa.array([np.packbits(flags).tobytes()], pa.binary()),
-                pa.array([_packed(codes)], pa.binary()),
-                pa.array([hashed_words(distinct, "spaced")[0].tobytes()], pa.binary()),
-                pa.ListArray.from_arrays([0, len(distinct)], distinct),
-                pa.array([counts], pa.list_(pa.int64())),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["chunk", "ids", "sizes", "train", "codes", "hashes", "words", "counts"])
-            number += 1
+def _joined(words: pa.Array) -> bytes:
+    """Words, which hold no white space, as compressed lines."""
+    text = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "\n")[0].as_buffer()
+    return np.int64(text.size).tobytes() + pa.compress(text, codec="zstd", asbytes=True)
+
+
+def _split(data: bytes) -> pa.Array:
+    size = int(np.frombuffer(data, np.int64, 1)[0])
+    text = np.frombuffer(pa.decompress(memoryview(data)[8:], size, codec="zstd"), np.uint8)
+    # Every end of a word is followed by one byte, so the offsets are those of the lines.
+    lines = np.concatenate([[0], np.flatnonzero(text == 10) + 1, [size + 1]])
+    letters, shift = text[text != 10], np.arange(len(lines))
+    return pa.StringArray.from_buffers(len(lines) - 1, pa.py_buffer((lines - shift).astype(np.int32)), pa.py_buffer(letters))
+
+
+def _pack(folder: str):
+    """Write chunks of documents to a file, and tell where each chunk is.
+
+    A chunk holds its distinct words, their counts in training texts, and its texts as places in these words.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, offset, file = TaskContext.get().partitionId() << 32, 0, new_file(folder, ".chunks")
+        with open_output(file) as output:
+            for part in (part for batch in batches for part in chunks(batch, "text", CHUNK_TEXT)):
+                split = pc.ascii_split_whitespace(part.column("text").cast(pa.large_string()).fill_null(""))
+                # Lower-casing comes after the split, as Arrow mislays the offsets of a slice's lower-cased texts.
+                words = pc.ascii_lower(split.flatten()).dictionary_encode()
+                codes, offsets = np.asarray(words.indices), np.asarray(split.offsets, dtype=np.int64)
+                filled = np.asarray(pc.not_equal(words.dictionary, "")).astype(bool)
+                inside = filled[codes] if len(codes) else np.zeros(0, dtype=bool)
+                ends = np.append(0, np.cumsum(inside))[offsets - offsets[0]]
+                codes = (np.cumsum(filled) - 1)[codes[inside]] if len(codes) else np.zeros(0, np.int64)
+                distinct = words.dictionary.filter(pa.array(filled)).cast(pa.string())
+                flags = np.asarray(part.column("train").cast(pa.int8()), np.uint8)
+                counts = np.bincount(codes[np.repeat(flags, np.diff(ends)).astype(bool)], minlength=len(distinct))
+                parts = [_packed(np.diff(ends)), np.packbits(flags).tobytes(), _packed(codes), _packed(counts), _joined(distinct)]
+                output.write(b"".join(parts))
+                ids, lengths = part.column("doc_id"), [*map(len, parts)]
+                columns = [
+                    pa.array([number], pa.int64()),
+                    pa.ListArray.from_arrays([0, len(ids)], ids),
+                    pa.array([file]),
+                    pa.array([offset], pa.int64()),
+                    pa.array([lengths], pa.list_(pa.int64())),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["chunk", "ids", "file", "offset", "lengths"])
+                number, offset = number + 1, offset + sum(lengths)
+
+    return pack
+
+
+def _read_parts(row: dict) -> list[bytes]:
+    """The parts of a chunk, as they were written."""
+    data, ends = read_range(row["file"], row["offset"], sum(row["lengths"])), np.cumsum([0, *row["lengths"]])
+    return [data[a:b] for a, b in zip(ends[:-1], ends[1:])]
 
 
 def _deal_words(parts: int):
     """Split each chunk's distinct words by hash."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                words, counts = batch["words"][row].values, np.asarray(batch["counts"][row].values)
-                part = _part_of(np.frombuffer(batch["hashes"][row].as_py(), np.uint64), parts)
-                for key in np.unique(part):
-                    own = np.flatnonzero(part == key)
-                    columns = [
-                        pa.array([int(key)], pa.int32()),
-                        batch["chunk"].slice(row, 1),
-                        pa.ListArray.from_arrays([0, len(own)], words.take(pa.array(own))),
-                        pa.array([_packed(counts[own])], pa.binary()),
-                    ]
-                    yield pa.RecordBatch.from_arrays(columns, ["part", "chunk", "words", "amounts"])
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            counts, words = _read_parts(row)[3:]
+            counts, words = _unpacked(counts), _split(words)
+            if not len(counts):
+                continue
+            part = _part_of(hashed_words(words, "spaced")[0], parts)
+            for key in np.unique(part):
+                own = np.flatnonzero(part == key)
+                columns = [
+                    pa.array([int(key)], pa.int32()),
+                    pa.array([row["chunk"]], pa.int64()),
+                    pa.array([_joined(words.take(pa.array(own)))], pa.binary()),
+                    pa.array([_packed(counts[own])], pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "chunk", "words", "amounts"])
 
     return deal
 
@@ -142,9 +172,9 @@ def _answers(table: pa.Table, step: int, places: list[np.ndarray], n_keys: int)
 
 def _add_words(table: pa.Table) -> pa.Table:
     """The corpus counts of one part's words."""
-    table = table.combine_chunks()
-    words = pa.concat_arrays([value.values for value in table["words"]]).dictionary_encode()
-    ends = np.cumsum([len(value) for value in table["words"]])
+    sent = [_split(value.as_py()) for value in table["words"]]
+    words = pa.concat_arrays(sent).dictionary_encode()
+    ends = np.cumsum([*map(len, sent)])
     return _answers(table, _WORDS, np.split(np.asarray(words.indices), ends[:-1]), len(words.dictionary))
 
 
@@ -170,10 +200,11 @@ class _Chunk:
 
     def __init__(self, packed: pa.Table, answers: pa.Table, parts: int, tokens: int, documents: int) -> None:
         self.answers = answers.select(["step", "part", "totals"]).sort_by([("step", "ascending"), ("part", "ascending")])
-        sizes = _unpacked(packed["sizes"][0].as_py())
-        flags = np.unpackbits(np.frombuffer(packed["train"][0].as_py(), np.uint8), count=len(sizes))
-        hashes = np.frombuffer(packed["hashes"][0].as_py(), np.uint64)
-        codes = np.insert(_unpacked(packed["codes"][0].as_py()), np.cumsum(sizes), -1)
+        sizes, flags, codes, _, words = _read_parts(packed.drop("ids").to_pylist()[0])
+        sizes = _unpacked(sizes)
+        flags = np.unpackbits(np.frombuffer(flags, np.uint8), count=len(sizes))
+        codes = np.insert(_unpacked(codes), np.cumsum(sizes), -1)
+        hashes = hashed_words(_split(words), "spaced")[0] if codes.max(initial=-1) >= 0 else np.zeros(0, np.uint64)
         self.sizes = sizes + 1
         self.train = np.repeat(flags, self.sizes)
         self.is_end = codes < 0
@@ -286,26 +317,30 @@ def score_documents(documents: DataFrame, is_training: Column) -> DataFrame:
     count, `score` that of the tree; both are log10 probabilities learned from
     the rows where `is_training` holds.
     """
+    with shuffles_removed(documents.sparkSession):
+        return _score_documents(documents, is_training)
+
+
+def _score_documents(documents: DataFrame, is_training: Column) -> DataFrame:
     kind = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select("doc_id", "text", F.coalesce(is_training, F.lit(False)).alias("train"))
     size, learned = texts.agg(F.sum(F.octet_length("text")), F.count(F.when(F.col("train"), 1))).first()
     parts = 1 + (size or 0) // PART_TEXT
-    schema = f"chunk long, ids array<{kind}>, sizes binary, train binary, codes binary, hashes binary, words array<string>, counts array<long>"
-    packed = staged(texts.mapInArrow(_pack, schema), "chunks")
-    dealt = packed.select("chunk", "hashes", "words", "counts").mapInArrow(
-        _deal_words(parts), "part int, chunk long, words array<string>, amounts binary"
-    )
+    schema = f"chunk long, ids array<{kind}>, file string, offset long, lengths array<long>"
+    packed = staged(texts.mapInArrow(_pack(output_folder(documents.sparkSession, "texts")), schema), "chunks")
+    # A fixed number, as the rows are few bytes that stand for much text.
+    tasks = 1 + (size or 0) // (4 * CHUNK_TEXT)
+    dealt = packed.drop("ids").repartition(tasks, "chunk").mapInArrow(_deal_words(parts), "part int, chunk long, words binary, amounts binary")
     answers = staged(dealt.groupBy("part").applyInArrow(_add_words, _ANSWERS), "word-counts")
     distinct, words = answers.agg(F.sum("n_keys"), F.sum("n_total")).first()
     distinct, tokens = distinct or 0, (words or 0) + learned
-    # Kept by chunk, so that only the answers move in each step.
-    placed = packed.drop("words", "counts").repartition(1 + (size or 0) // (4 * CHUNK_TEXT), "chunk").persist(StorageLevel.DISK_ONLY)
+
+    def with_answers():
+        return packed.repartition(tasks, "chunk").groupBy("chunk").cogroup(answers.repartition(tasks, "chunk").groupBy("chunk"))
+
     for step in range(1, _STATES + 1):
-        together = placed.groupBy("chunk").cogroup(answers.groupBy("chunk"))
-        asked = together.applyInArrow(_ask(step, parts, tokens, learned), "part int, chunk long, keys binary, amounts binary")
+        asked = with_answers().applyInArrow(_ask(step, parts, tokens, learned), "part int, chunk long, keys binary, amounts binary")
         answers = answers.union(staged(asked.groupBy("part").applyInArrow(_add_hashes(step), _ANSWERS), "context-totals"))
     result = f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double"
-    together = placed.groupBy("chunk").cogroup(answers.groupBy("chunk"))
-    scored = staged(together.applyInArrow(_sum_documents(parts, tokens, distinct, learned), result), "scores")
-    placed.unpersist()
+    scored = staged(with_answers().applyInArrow(_sum_documents(parts, tokens, distinct, learned), result), "scores")
     return scored.withColumn("train_tokens", F.lit(tokens).cast("long"))
