@@ -110,8 +110,16 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
         yield [*group]
 
 
+def _with_first(batches: Iterator[pa.RecordBatch]) -> tuple[pa.DataType, Iterator[pa.RecordBatch]]:
+    """The type of the conversations' ids, and all batches; null where there are none."""
+    first = next(batches, None)
+    return (pa.null(), iter(())) if first is None else (first.schema.field("conv_id").type, itertools.chain([first], batches))
+
+
 def _cost_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per run, the cost from each state to each state."""
+    kind, batches = _with_first(batches)
+    schema = pa.schema([("conv_id", kind), ("run", pa.int64()), ("costs", pa.list_(pa.int64()))])
     for run in _runs(batches):
         table = []
         for entry in range(START + 1):
@@ -119,7 +127,7 @@ def _cost_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in run:
                 costs, _ = advance(costs, row["role"])
             table += costs
-        yield pa.RecordBatch.from_pylist([{"conv_id": run[0]["conv_id"], "run": run[0]["run"], "costs": table}])
+        yield pa.RecordBatch.from_pylist([{"conv_id": run[0]["conv_id"], "run": run[0]["run"], "costs": table}], schema)
 
 
 def _chain(table: pa.Table) -> pa.Table:
@@ -140,6 +148,7 @@ def _chain(table: pa.Table) -> pa.Table:
 
 
 def _repaired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    id_kind, batches = _with_first(batches)
     kinds = [pa.int64(), pa.int64(), *[pa.string()] * 4]
     for run in _runs(batches):
         entry = run[0]["entry"]
@@ -148,7 +157,7 @@ def _repaired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             (row["place"], row["turn"], row["role"], ROLES[after], action, render(before, after, action, row["text"], row["place"] == row["last"]))
             for row, (before, after, action) in zip(run, path)
         ]
-        ids = pa.array([row["conv_id"] for row in run])
+        ids = pa.array([row["conv_id"] for row in run], id_kind)
         columns = [ids, *(pa.array(column, kind) for column, kind in zip(zip(*rendered), kinds))]
         yield pa.RecordBatch.from_arrays(columns, ["conv_id", "place", "turn", "role", "repaired_role", "action", "rendered"])
 

@@ -5,10 +5,9 @@ language. Any other word backs off to its character n-grams, the longest
 length of which at least one is known; their mean score stands for the word.
 A text gets the language with the best mean over all of its words.
 
-The tables are learned from a sample of at most `SAMPLE_DOCUMENTS` labelled
-documents per language and keep the `TABLE_ENTRIES` most frequent words and
-as many n-grams per language, so the model has a fixed size however large the
-corpus is. Predictions read whole texts.
+The tables hold every word and n-gram of a sample of at most `SAMPLE_DOCUMENTS`
+labelled documents per language, which bounds the model however large the corpus
+is. Predictions read whole texts.
 
 A null text, or one without a letter, is `und` with score 0. Equal scores go
 to the language first in order. Without labelled rows every text is `und`.
@@ -25,7 +24,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLE_DOCUMENTS = 2_000
-TABLE_ENTRIES = 20_000
 LONGEST_GRAM = 4
 UNDETERMINED = "und"
 
@@ -91,12 +89,11 @@ class LanguageModel:
         return self.languages[best], float(1 / np.exp(mean - mean[best]).sum())
 
 
-def _frequencies(counts: DataFrame, entries: int) -> list:
-    """The most frequent keys per language with their log relative frequencies; at most `entries` per language."""
-    by_language = Window.partitionBy("lang")
-    ranked = counts.withColumn("share", F.log(F.col("n") / F.sum("n").over(by_language)))
-    kept = ranked.withColumn("rank", F.row_number().over(by_language.orderBy(F.desc("n"), "key"))).where(F.col("rank") <= entries)
-    return kept.select("lang", "key", "share").collect()
+def _frequencies(counts: DataFrame) -> list[tuple[str, str, float]]:
+    """Every key of each language with its log relative frequency."""
+    share = F.log(F.col("n") / F.sum("n").over(Window.partitionBy("lang")))
+    found = counts.select("lang", "key", share.alias("share")).toArrow()
+    return list(zip(*(column.to_pylist() for column in found.columns)))
 
 
 def _model(languages: list[str], words: list, grams: list) -> LanguageModel:
@@ -113,7 +110,7 @@ def _model(languages: list[str], words: list, grams: list) -> LanguageModel:
     return LanguageModel(languages, *tables, scores[:used])
 
 
-def train(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, entries: int = TABLE_ENTRIES) -> LanguageModel:
+def train(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> LanguageModel:
     """Learn from rows with `text` and `lang`; rows where either is null teach nothing."""
     usable = labelled.where("text is not null and lang is not null").select("text", "lang")
     sizes = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
@@ -133,7 +130,7 @@ def train(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, entries
         .agg(F.sum("n").alias("n"))
     )
     languages = sorted(sizes)
-    model = _model(languages, _frequencies(counts, entries), _frequencies(grams.where("key != ' '"), entries))
+    model = _model(languages, _frequencies(counts), _frequencies(grams.where("key != ' '")))
     counts.unpersist()
     return model
 
@@ -151,6 +148,6 @@ def identify(documents: DataFrame, model: LanguageModel, names: tuple[str, str]
         for texts in batches:
             yield pd.DataFrame([shared.value.predict(text) for text in texts], columns=["language", "score"])
 
-    predicted = documents.withColumn("__predicted", predict("text"))
-    fields = zip(names, ("language", "score"))
-    return predicted.withColumns({name: F.col(f"__predicted.{field}") for name, field in fields}).drop("__predicted")
+    kept = [F.col(f"`{name}`") for name in documents.columns if name not in names]
+    predicted = documents.select(F.struct(*kept).alias("document"), predict("text").alias("predicted"))
+    return predicted.select("document.*", F.col("predicted.language").alias(names[0]), F.col("predicted.score").alias(names[1]))

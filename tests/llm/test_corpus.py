@@ -217,6 +217,29 @@ def test_largest_products_match_brute_force(spark, monkeypatch):
     assert sorted(found) == sorted(expected)
 
 
+def test_very_long_vectors_take_part(spark):
+    # Made-up lengths: products beyond what a double holds exactly, and beyond 64 bits.
+    rows = [(0, [1.0, 2.0]), (1, [3e6, -1.0]), (2, [3e12, 5.0]), (3, [1e30, 0.0]), (4, [-1e30, 1.0]), (100, [5e8, 7.5])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = [tuple(row) for row in nearest.largest_products(frame, F.col("vec_id") % 100 == 0).collect()]
+    parts = {i: [math.floor(1024 * x) for x in vector] for i, vector in rows}
+    expected = []
+    for i in (0, 100):
+        scores = {j: max(-(1 << 63), min((1 << 63) - 1, sum(map(int.__mul__, parts[i], parts[j])))) for j in parts if j != i}
+        expected += [(i, rank, j, scores[j]) for rank, j in enumerate(sorted(scores, key=lambda j: (-scores[j], j)), 1)]
+    assert sorted(found) == expected
+
+
+@pytest.mark.parametrize("kind", ["int", "string", "long"])
+def test_conversations_have_ids_of_any_type_or_none(spark, kind):
+    # Made-up turns.
+    rows = [(None, 1, "user", "a"), ("7", 1, "user", "b"), ("7", 2, "assistant", "c")]
+    frame = spark.createDataFrame(rows, "conv_id string, turn long, role string, text string").withColumn("conv_id", F.col("conv_id").cast(kind))
+    found = chat.format_conversations(frame)
+    assert found.schema["conv_id"].dataType.simpleString().replace("bigint", "long") == kind
+    assert sorted((str(row.conv_id), row.turn) for row in found.collect()) == [("7", 1), ("7", 2), ("None", 1)]
+
+
 def test_archives_round_trip_and_look_up(spark):
     rows = [(1, "http://a.example.com/x#f", "<p>é</p>"), (2, None, None), (3, "https://A.example.com:443/x", "<p>é</p>"), (4, "b a\n", ""), (5, "http://c.example/", "\r\n\r\nx")]
     directory = warc.write_index(warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string")))
