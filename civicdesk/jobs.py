@@ -25,7 +25,7 @@ from civicdesk.operators.windows import incremental_window as _incremental_windo
 from civicdesk.operators.windows import initial_window as _initial_window
 from civicdesk.operators.windows import lookback_start
 from civicdesk.operators.windows import new_rows_only as _new_rows_only
-from civicdesk.plans import dashboard, reports, runs, saved_filters
+from civicdesk.plans import dashboard, history, reports, runs, saved_filters
 from civicdesk.plans.adhoc import zip_breakdown as _zip_breakdown
 from civicdesk.plans.hotspots import complaint_hotspots as _hotspots
 from civicdesk.plans.ingest import LEDGER_COLUMNS, Ingest, RunSpec
@@ -212,6 +212,16 @@ def agency_resolution_hours(spark: SparkSession, folder: str) -> DataFrame:
     return reports.agency_resolution_hours(tables.service_requests(spark, folder))
 
 
+def open_backlog_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests opened, closed and left open per agency and month, with the oldest open one."""
+    return history.open_backlog_trend(tables.service_requests(spark, folder))
+
+
+def request_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of one status of every request, over successive fetches."""
+    return history.request_status_history(tables.raw_records(spark, folder))
+
+
 def list_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Stored partitions with their folder paths and row counts."""
     return reports.list_partitions(tables.service_requests(spark, folder))
