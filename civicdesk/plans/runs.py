@@ -91,9 +91,11 @@ def fetch_repeats_by_run(raw: DataFrame) -> DataFrame:
 
     Three aggregates over the same scan: whole rows, page positions and keys
     are each counted at their own grain first, so exact copies collapse on
-    the map side, then summed per run.
+    the map side, then summed per run. Records are compared by SHA-256, so
+    their text is not shuffled.
     """
-    row_copies = raw.groupBy("run_id", "fetched_at", "page_offset", "record_no", "record").agg(
+    digest = F.sha2(F.col("record").cast("binary"), 256).alias("record")
+    row_copies = raw.groupBy("run_id", "fetched_at", "page_offset", "record_no", digest).agg(
         F.count(F.lit(1)).alias("copies")
     )
     per_run_rows = row_copies.groupBy("run_id").agg(
