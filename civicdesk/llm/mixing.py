@@ -4,13 +4,16 @@ A source's target is its weight's share of all words, at most `max_repeats`
 times its own size; what such a source cannot take is shared out again by
 weight. Each document then has the same expected number of copies, target /
 size of its source. Their running sum over the source, shifted by one random
-offset, emits a document once for every whole number it crosses. Documents
-run in order of size, so the sample holds long and short texts alike, and the
-offset is the one of a few random ones whose words come nearest the target.
+offset, emits a document once for every whole number it crosses. In a source
+of few documents a single long one can take the mix far off its target, so
+several document orders are tried, each with its own offset, and the one whose
+words come nearest the target is taken. Documents are sorted once, by size; each
+order tried steps through them by a prime, which costs no further sort.
 
 Rows with a null source form a source of their own, last in order. Null and
-empty texts have size 0 and can be emitted too, as they count no words.
-Repeated rows are separate documents. An empty table gives an empty result.
+empty texts have size 0 and can be emitted too, as they count no words. Texts
+of any length are counted whole. Repeated rows are separate documents. Further
+columns of the input may have any name. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -23,8 +26,9 @@ from civicdesk.session import staged
 WORD = r"[^\x20\x09-\x0D]+"
 # Expected copies are whole multiples of 2**-20, so running sums are exact.
 _UNIT_BITS = 20
-# Random offsets tried per source; the one whose words come nearest the target is taken.
-_TRIES = 16
+# Document orders tried per source, and the primes they step by: the first above 1,000.
+_TRIES = 128
+_STEPS = [n for n in range(1_001, 2_000) if all(n % d for d in range(2, 45))][:_TRIES]
 
 
 def word_count(text: str = "text") -> Column:
@@ -73,22 +77,32 @@ def mix_sources(
     ).withColumn("run", F.shiftright("place", 33))
     runs = placed.groupBy("source", "run").agg(F.min("place").alias("first"), F.count("*").alias("rows"), F.sum("size").alias("words"))
     earlier = Window.partitionBy("source").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-    starts = runs.withColumn("skip", F.coalesce(F.sum("rows").over(earlier), F.lit(0)) - F.col("first"))
+    starts = runs.select(
+        "source",
+        "run",
+        (F.coalesce(F.sum("rows").over(earlier), F.lit(0)) - F.col("first")).alias("skip"),
+        F.sum("rows").over(Window.partitionBy("source")).alias("source_rows"),
+    )
     sizes = runs.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = source_targets(sizes, weights, max_repeats)
     rate = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)) * (1 << _UNIT_BITS))
     plan = _same_source(starts, targets.withColumn("rate", rate))
     joined = _same_source(placed, plan, "run")
-    shifts = [F.pmod(F.xxhash64("source", F.lit(seed)) + (i << _UNIT_BITS) // _TRIES, F.lit(1 << _UNIT_BITS)) for i in range(_TRIES)]
-    misses = [F.struct(F.abs(F.sum(F.col("size") * _copies(shift)) - F.first("target")), F.first(shift)) for shift in shifts]
-    offsets = joined.groupBy("source").agg(F.least(*(miss.alias(f"m{i}") for i, miss in enumerate(misses)))["col2"].alias("offset"))
-    mixed = _same_source(joined, offsets)
-    return mixed.select("doc_id", "source", "size", "source_size", "target", _copies(F.col("offset")).alias("copies"))
-
-
-def _copies(offset: Column) -> Column:
-    """Whole numbers that a document's stretch of the shifted running sum crosses."""
-    begin = (F.col("place") + F.col("skip")) * F.col("rate") + offset
+    tried = joined.withColumn("attempt", F.explode(F.sequence(F.lit(0), F.lit(_TRIES - 1))))
+    taken = tried.groupBy("source", "target", "attempt").agg(F.sum(F.col("size") * _copies(seed)).alias("taken"))
+    miss = F.abs(F.col("taken") - F.col("target"))
+    nearest = taken.groupBy("source").agg(F.min(F.struct(miss.alias("miss"), "attempt"))["attempt"].alias("attempt"))
+    mixed = _same_source(joined, nearest)
+    return mixed.select("doc_id", "source", "size", "source_size", "target", _copies(seed).alias("copies"))
+
+
+def _copies(seed: int) -> Column:
+    """Whole numbers that a document's stretch of the shifted running sum crosses in the order that `attempt` names."""
+    step = F.element_at(F.array(*map(F.lit, _STEPS)), F.col("attempt") + 1)
+    # A prime that divides the number of documents would not reach them all.
+    step = F.when(F.col("source_rows") % step == 0, 1).otherwise(step)
+    place = (F.col("place") + F.col("skip")) * step % F.col("source_rows")
+    begin = place * F.col("rate") + F.pmod(F.xxhash64("source", F.lit(seed), "attempt"), F.lit(1 << _UNIT_BITS))
     return F.shiftright(begin + F.col("rate"), _UNIT_BITS) - F.shiftright(begin, _UNIT_BITS)
 
 
@@ -106,8 +120,7 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
 
     Rows that share a `doc_id` are each emitted as often as the mix says for one of them.
     """
-    copies = mix_sources(documents, **options).groupBy("doc_id").agg(F.max("copies").alias("__copies"))
-    left, right = documents.alias("d"), copies.withColumnRenamed("doc_id", "__id").alias("c")
-    joined = left.join(right, F.col("d.doc_id").eqNullSafe(F.col("c.__id")))
-    repeated = joined.where("__copies > 0").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))))
-    return repeated.select([F.col(f"d.`{name}`") for name in documents.columns])
+    copies = mix_sources(documents, **options).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
+    rows = documents.select(F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("document"))
+    taken = rows.join(copies.where("copies > 0"), F.col("document.doc_id").eqNullSafe(F.col("doc_id")))
+    return taken.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
