@@ -34,10 +34,11 @@ from civicdesk.llm.words import chunks
 from civicdesk.session import staged
 
 FILE_BYTES = 1 << 30
+STRETCH_BYTES = 4 << 20
 BLOCK_LINES = 3_000
 
 CAPTURE_SCHEMA = "key string, page_id long, path string, offset long, length long"
-_DIRECTORY_SCHEMA = "part int, number int, first_key string, last_key string, path string, offset long, length long"
+_DIRECTORY_SCHEMA = "part int, number int, first_key string, last_key string, path string, offset long, length long, record_bytes long"
 _RECORD_SCHEMA = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 _GZIP = 31
@@ -156,7 +157,7 @@ def write_index(captures: DataFrame) -> DataFrame:
                 file = open_output(path)
             data = zlib.compress("\n".join(json.dumps([*line.values()]) for line in lines).encode())
             file.write(data)
-            rows.append({"part": part, "number": len(rows), "first_key": lines[0]["key"], "last_key": lines[-1]["key"], "path": path, "offset": offset, "length": len(data)})
+            rows.append({"part": part, "number": len(rows), "first_key": lines[0]["key"], "last_key": lines[-1]["key"], "path": path, "offset": offset, "length": len(data), "record_bytes": sum(line["length"] for line in lines)})
             offset += len(data)
 
         for batch in batches:
@@ -203,7 +204,7 @@ def lookup(directory: DataFrame, url: str) -> DataFrame:
 
 def read_archives(directory: DataFrame) -> DataFrame:
     """Every record the index lists, read from the archives and checked; each file is read front to back."""
-    blocks = max(1, directory.count())
+    blocks, size = directory.agg(F.count("*"), F.coalesce(F.sum("record_bytes"), F.lit(0))).first()
 
     def captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -227,8 +228,9 @@ def read_archives(directory: DataFrame) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([*zip(names, kinds)]))
 
-    listed = directory.select("path", "offset", "length").repartition(blocks, "path", "offset")
+    listed = directory.select("path", "offset", "length").repartition(max(1, blocks), "path", "offset")
     placed = listed.mapInArrow(captures, "path string, offset long, length long")
-    stretch = F.floor(F.col("offset") / (4 << 20))
-    ordered = placed.repartition("path", stretch).sortWithinPartitions("path", "offset")
+    stretch = F.floor(F.col("offset") / STRETCH_BYTES)
+    # A fixed number, as the rows are few bytes that stand for whole records.
+    ordered = placed.repartition(1 + size // (2 * STRETCH_BYTES), "path", stretch).sortWithinPartitions("path", "offset")
     return ordered.mapInArrow(records, _RECORD_SCHEMA)
