@@ -16,8 +16,10 @@ a chunk where it lies. The counts lie in parts dealt out by hash. In each step e
 contexts with a next token, or contexts to their parts, where those of all
 chunks are added up, and gets the totals back. Traffic thus grows with what is
 distinct in a chunk, and a very common word or context is as cheap as any. A
-longer context is only asked for where the shorter ones are common enough.
-Words are compared whole; contexts by hashes of 64 bits.
+longer context is only asked for where the shorter ones are common enough, and
+where none of its parts is known to occur in one chunk alone, as that chunk can
+then count it by itself. Words are compared whole; contexts by hashes, which grow
+with the corpus so that about one context in 2**`SPARE_BITS` shares its hash.
 
 A null or empty text has one token, its end. Rows that repeat a `doc_id` are
 scored each. An empty table gives an empty result.
@@ -44,10 +46,11 @@ LEAST_DIVERGENCE = 0.02
 DISCOUNT = 0.75
 CHUNK_TEXT = 6 << 20
 PART_TEXT = 48 << 20
+SPARE_BITS = 24
 
 _END = np.uint64(1)
-# Fractions are added up as whole numbers of this part of one, so that their order does not matter.
-_ONE = 1 << 20
+# A next token's divergence is rounded to this part of a bit and added up in whole numbers, so that order does not matter.
+_BIT = 1 << 6
 _WORDS, _STATES = 0, DEPTH + 1
 _ANSWERS = "chunk long, step int, part int, totals binary, n_keys long, n_total long"
 
@@ -153,19 +156,30 @@ def _deal_words(parts: int):
 def _answers(table: pa.Table, step: int, places: list[np.ndarray], n_keys: int) -> pa.Table:
     """Add up one part's amounts by the places of their keys; a row for each chunk has the totals it asked for.
 
-    Contexts have two amounts a key, all others one.
+    Contexts have two amounts a key, how far they are above the bar for states
+    and their distinct next tokens; chunks get the second, or 0 if it is no state.
+    All others have one. Their totals are sent with two flags in the lowest bits:
+    whether a single chunk asked, and whether this chunk was the first to ask.
     """
     totals = np.zeros((n_keys, 2 if step == _STATES else 1), dtype=np.int64)
     for place, amounts in zip(places, table["amounts"]):
         totals[place] += _unpacked(amounts.as_py()).reshape(len(place), -1)
-    rest = [0] * (len(places) - 1)
+    n_seen, n_total, rest = int((totals[:, 0] > 0).sum()), int(totals[:, 0].sum()), [0] * (len(places) - 1)
+    if step == _STATES:
+        sent = [(totals[:, 1] * (totals[:, 0] >= 0))[place] for place in places]
+    else:
+        asked, ends = np.concatenate(places), np.cumsum([*map(len, places)])
+        first = np.zeros(len(asked), dtype=np.int64)
+        first[np.unique(asked, return_index=True)[1]] = 1
+        alone = np.bincount(asked, minlength=n_keys) == 1
+        sent = np.split((4 * totals[:, 0] + 2 * alone)[asked] + first, ends[:-1])
     columns = {
         "chunk": table["chunk"],
         "step": pa.array([step] * len(places), pa.int32()),
         "part": table["part"],
-        "totals": pa.array([_packed(totals[place].reshape(-1)) for place in places], pa.binary()),
-        "n_keys": pa.array([int((totals[:, 0] > 0).sum()), *rest], pa.int64()),
-        "n_total": pa.array([int(totals[:, 0].sum()), *rest], pa.int64()),
+        "totals": pa.array([*map(_packed, sent)], pa.binary()),
+        "n_keys": pa.array([n_seen, *rest], pa.int64()),
+        "n_total": pa.array([n_total, *rest], pa.int64()),
     }
     return pa.table(columns)
 
@@ -195,7 +209,9 @@ class _Chunk:
 
     `counts[n]` says how often training texts hold each token after the `n`
     words before it, and `contexts[n]` how often they hold these `n` words;
-    both are 0 where the words are no common context.
+    both are 0 where the words are no common context. `alone[n]` tells whether
+    the token and the `n` words before it occur together in this chunk only.
+    `marked[n]` holds for one place in the whole corpus of all where they do.
     """
 
     def __init__(self, packed: pa.Table, answers: pa.Table, parts: int, tokens: int, documents: int) -> None:
@@ -210,40 +226,59 @@ class _Chunk:
         self.is_end = codes < 0
         self.words = np.append(hashes, _END)[codes]
         self.place = np.arange(len(codes)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
-        known = np.full(len(hashes) + 1, documents)
+        self.unused_bits = np.uint64(max(0, 64 - SPARE_BITS - tokens.bit_length()))
+        known = np.full(len(hashes) + 1, 4 * documents)
         known[np.argsort(_part_of(hashes, parts), kind="stable")] = self._totals(_WORDS)
-        self.counts, self.contexts = [known[codes]], [np.full(len(codes), tokens)]
+        self.counts, self.contexts = [known[codes] >> 2], [np.full(len(codes), tokens)]
+        self.alone, self.marked = [known[codes] & 2 > 0], [np.zeros(0, dtype=bool)]
 
     def _totals(self, step: int) -> np.ndarray:
         own = self.answers.filter(pc.equal(self.answers["step"], step))["totals"]
         return np.concatenate([np.zeros(0, np.int64), *(_unpacked(totals.as_py()) for totals in own)])
 
+    def _hashes(self, length: int) -> np.ndarray:
+        """Hashes of every run of `length` tokens, as long as the corpus needs."""
+        return gram_hashes(self.words, length) >> self.unused_bits << self.unused_bits
+
     def continuations(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
         """Places whose token after `depth` words needs a count from the corpus, and the hashes of these words and the token."""
         context = np.append(0, self.counts[-1][:-1])
         context[(self.place < depth) | (context < LEAST_COUNT)] = 0
         # What never follows fewer words never follows more.
         places = np.flatnonzero((context > 0) & (self.counts[-1] > 0))
+        hashes, counts = self._hashes(depth + 1)[places - depth], np.zeros_like(context)
+        alone = self.alone[-1][places] | self.alone[-1][places - 1]
+        own = places[alone]
+        keys, first, inverse = np.unique(hashes[alone], return_index=True, return_inverse=True)
+        counts[own] = np.bincount(inverse, self.train[own], len(keys))[inverse]
         self.contexts.append(context)
-        self.counts.append(np.zeros_like(context))
-        return places, gram_hashes(self.words, depth + 1)[places - depth]
+        self.counts.append(counts)
+        self.alone.append(np.zeros(len(context), dtype=bool))
+        self.marked.append(np.zeros(len(context), dtype=bool))
+        self.alone[-1][own] = self.marked[-1][own[first]] = True
+        return places[~alone], hashes[~alone]
 
     def learn(self, depths: int) -> None:
         """Take in the counts of tokens after up to `depths` words."""
         for depth in range(1, depths + 1):
             places, hashes = self.continuations(depth)
-            self.counts[depth][places] = self._totals(depth)[np.unique(hashes, return_inverse=True)[1]]
+            _, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+            totals = self._totals(depth)
+            self.marked[depth][places[first]] = totals & 1 > 0
+            self.counts[depth][places], self.alone[depth][places] = totals[inverse] >> 2, totals[inverse] & 2 > 0
 
     def states(self) -> tuple[list[np.ndarray], np.ndarray]:
         """For each length, the places after a common context, and the hashes of all these contexts."""
         places = [np.flatnonzero(context) for context in self.contexts[1:]]
-        return places, np.concatenate([gram_hashes(self.words, n)[own - n] for n, own in enumerate(places, 1)])
+        return places, np.concatenate([self._hashes(n)[own - n] for n, own in enumerate(places, 1)])
 
     def divergence(self, depth: int, places: np.ndarray) -> np.ndarray:
-        """What each place adds to its context's divergence from the one a word shorter, and to its distinct next tokens."""
+        """What each place adds to its context's height above the bar for states, and to its distinct next tokens."""
         count, shorter = (np.maximum(1, self.counts[n][places]) for n in (depth, depth - 1))
         bits = np.log2(count / self.contexts[depth][places]) - np.log2(shorter / self.contexts[depth - 1][places])
-        return np.stack([bits, 1 / count]) * self.train[places]
+        # Counts that differ by chance alone diverge by about 0.7 bits per distinct token and occurrence.
+        above = np.rint(_BIT * (count * (bits - LEAST_DIVERGENCE) - 2))
+        return np.stack([above, np.ones(len(places))]) * (self.marked[depth] & (self.counts[depth] > 0))[places]
 
     def scores(self, distinct: int) -> np.ndarray:
         """Log10 probability of each token after the longest context that is a state."""
@@ -251,14 +286,12 @@ class _Chunk:
         seen = self.counts[0] - np.where(self.is_end, 0, DISCOUNT)
         chance = np.where(self.counts[0] > 0, seen, DISCOUNT * distinct or 1) / (tokens + (not distinct) + (not documents))
         places, hashes = self.states()
-        totals = self._totals(_STATES).reshape(-1, 2)[np.unique(hashes, return_inverse=True)[1]] / _ONE
-        for depth, own in enumerate(places, 1):
-            bits, followers = totals[: len(own)].T
-            totals, followers, total = totals[len(own) :], np.rint(followers), self.contexts[depth][own]
-            # Counts that differ by chance alone diverge by about 0.7 bits per distinct token and occurrence.
-            is_state = bits >= LEAST_DIVERGENCE * total + 2 * followers
-            own, followers, total = own[is_state], followers[is_state], total[is_state]
-            chance[own] = (np.maximum(0, self.counts[depth][own] - DISCOUNT) + DISCOUNT * followers * chance[own]) / total
+        followers = self._totals(_STATES)[np.unique(hashes, return_inverse=True)[1]]
+        for depth, places_after in enumerate(places, 1):
+            distinct_next, followers = followers[: len(places_after)], followers[len(places_after) :]
+            own, distinct_next = places_after[distinct_next > 0], distinct_next[distinct_next > 0]
+            total = self.contexts[depth][own]
+            chance[own] = (np.maximum(0, self.counts[depth][own] - DISCOUNT) + DISCOUNT * distinct_next * chance[own]) / total
         return np.log10(chance)
 
 
@@ -270,18 +303,18 @@ def _ask(step: int, parts: int, tokens: int, documents: int):
         chunk.learn(step - 1)
         if step == _STATES:
             places, hashes = chunk.states()
-            amounts = np.concatenate([chunk.divergence(depth, own) for depth, own in enumerate(places, 1)], axis=1) * _ONE
+            amounts = np.concatenate([chunk.divergence(depth, own) for depth, own in enumerate(places, 1)], axis=1)
         else:
             places, hashes = chunk.continuations(step)
             amounts = chunk.train[places][None]
         keys, inverse = np.unique(hashes, return_inverse=True)
-        sums = np.stack([np.rint(np.bincount(inverse, each, len(keys))).astype(np.int64) for each in amounts], axis=1)
+        sums = np.stack([np.bincount(inverse, each, len(keys)).astype(np.int64) for each in amounts], axis=1)
         found, starts = np.unique(_part_of(keys, parts), return_index=True)
         spans = [*zip(starts, np.append(starts[1:], len(keys)))]
         columns = {
             "part": pa.array(found, pa.int32()),
             "chunk": pa.array([packed["chunk"][0].as_py()] * len(found), pa.int64()),
-            "keys": pa.array([_packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
+            "keys": pa.array([_packed(np.diff(keys[a:b] >> chunk.unused_bits, prepend=np.uint64(0))) for a, b in spans], pa.binary()),
             "amounts": pa.array([_packed(sums[a:b].reshape(-1)) for a, b in spans], pa.binary()),
         }
         return pa.table(columns)
