@@ -27,6 +27,7 @@ from civicdesk.operators.windows import lookback_start
 from civicdesk.operators.windows import new_rows_only as _new_rows_only
 from civicdesk.plans import dashboard, history, reports, runs, saved_filters
 from civicdesk.plans.adhoc import zip_breakdown as _zip_breakdown
+from civicdesk.plans.dashboard_table import dashboard_table
 from civicdesk.plans.hotspots import complaint_hotspots as _hotspots
 from civicdesk.plans.ingest import LEDGER_COLUMNS, Ingest, RunSpec
 from civicdesk.plans.ingest import high_water_mark as _high_water_mark
@@ -154,6 +155,11 @@ def zip_detail_by_filter(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of every dashboard panel for every saved filter, as one table."""
+    return dashboard_table(tables.service_requests(spark, folder), tables.dashboard_filters(spark, folder))
+
+
 # reports ---------------------------------------------------------------------
 
 

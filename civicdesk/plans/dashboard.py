@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicdesk.functions.filters import DashboardFilter
@@ -168,17 +168,22 @@ def daily_status_counts(filtered: DataFrame) -> DataFrame:
     return counts.orderBy(F.col("date").asc(), *key_order(["status"]))
 
 
-def geo_density_grid(filtered: DataFrame, cells_per_degree: int = GRID_CELLS_PER_DEGREE) -> DataFrame:
-    """Rows per grid cell of 1/cells_per_degree degrees; non-finite positions left out."""
+def grid_cells(cells_per_degree: int = GRID_CELLS_PER_DEGREE) -> list[Column]:
+    """`lat_cell` and `lon_cell` of a request, both null unless both coordinates are finite."""
 
     def finite(c):
         return F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
-    located = filtered.where(finite("latitude") & finite("longitude"))
-    cells = located.select(
-        F.floor(F.col("latitude") * cells_per_degree).cast("bigint").alias("lat_cell"),
-        F.floor(F.col("longitude") * cells_per_degree).cast("bigint").alias("lon_cell"),
-    )
+    located = finite("latitude") & finite("longitude")
+    return [
+        F.when(located, F.floor(F.col(position) * cells_per_degree).cast("bigint")).alias(cell)
+        for position, cell in (("latitude", "lat_cell"), ("longitude", "lon_cell"))
+    ]
+
+
+def geo_density_grid(filtered: DataFrame, cells_per_degree: int = GRID_CELLS_PER_DEGREE) -> DataFrame:
+    """Rows per grid cell of 1/cells_per_degree degrees; non-finite positions left out."""
+    cells = filtered.select(*grid_cells(cells_per_degree)).where(F.col("lat_cell").isNotNull())
     return grouped_counts(cells, ["lat_cell", "lon_cell"])
 
 

@@ -8,11 +8,10 @@ at 00:00:00 of its last day), complaint type and, for the zips the filters
 name, the zip. The cube grows with the number of distinct days,
 types and named zips, not with the rows; the table is scanned once.
 
-The cube is matched against the filters with a broadcast nested-loop join.
-Only counted pieces of the filter table are broadcast: a settings table of
-up to `BROADCAST_FILTER_LIMIT` rows goes whole; a larger one is split by a
-hash of `filter_id` into pieces that are counted again (and split again if
-needed), and the cube, kept for the purpose, is matched piece by piece.
+Filters meet the cube by month: a filter stands under every month of its date
+range, one without a range under `EVERY_MONTH`, and the rest of its conditions
+are tested on the rows of that month. That is an ordinary equi-join, which
+Spark broadcasts or shuffles by the size of its sides, for any number of filters.
 """
 
 from __future__ import annotations
@@ -20,27 +19,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of saved filters (or named zips) broadcast in one piece.
-BROADCAST_FILTER_LIMIT = 10_000
-# Deepest re-splitting of a piece that is still too large.
-MAX_SPLIT_DEPTH = 8
+SETTINGS = ["filter_id", "boroughs", "statuses", "date_from", "date_to", "whole_end_day", "zip"]
+
+# Stands for all months where a filter has no date range.
+EVERY_MONTH = 0
+
+
+def creation_day() -> list[Column]:
+    """`day` of a request, and whether it was created `at_midnight`: all that a date range looks at."""
+    day = F.to_date("created_date")
+    return [day.alias("day"), (F.col("created_date") == day.cast("timestamp_ntz")).alias("at_midnight")]
 
 
 def _day_cube(requests: DataFrame, named_zips: DataFrame) -> DataFrame:
     """Counts by borough, status, day, midnight flag, type and named zip.
 
-    A row's zip is kept only when some filter names it (a broadcast join
-    with the distinct named zips), so the zip adds at most one value per
-    saved filter to the cube instead of every zip in the data.
+    A row's zip is kept only when some filter names it (a join with the
+    distinct named zips), so the zip adds at most one value per saved filter
+    to the cube instead of every zip in the data.
     """
-    day = F.to_date("created_date")
-    zips = F.broadcast(named_zips) if named_zips.count() <= BROADCAST_FILTER_LIMIT else named_zips
-    tagged = requests.join(zips, requests["incident_zip"] == zips["named_zip"], "left")
+    tagged = requests.join(named_zips, requests["incident_zip"] == named_zips["named_zip"], "left")
     return tagged.groupBy(
         "borough",
         "status",
-        day.alias("day"),
-        (F.col("created_date") == day.cast("timestamp_ntz")).alias("at_midnight"),
+        *creation_day(),
         "complaint_type",
         "named_zip",
     ).agg(F.count(F.lit(1)).alias("cnt"))
@@ -64,40 +66,26 @@ def _matches(cube: DataFrame, filters: DataFrame) -> Column:
     return borough_ok & status_ok & range_ok
 
 
-def checked_pieces(filters: DataFrame, limit: int | None = None) -> list[DataFrame]:
-    """The filter table as pieces of at most `limit` rows, each one counted."""
-    limit = BROADCAST_FILTER_LIMIT if limit is None else limit
-    pieces = []
-    pending = [(filters, 0)]
-    while pending:
-        piece, depth = pending.pop()
-        rows = piece.count()
-        if rows <= limit:
-            if rows:
-                pieces.append(piece)
-            continue
-        if depth >= MAX_SPLIT_DEPTH:
-            raise ValueError(f"cannot split {rows} saved filters into pieces of {limit}; are filter ids unique?")
-        parts = 2 * -(-rows // limit)
-        bucket = F.pmod(F.xxhash64(F.col("filter_id"), F.lit(depth)), F.lit(parts))
-        pending.extend((piece.where(bucket == part), depth + 1) for part in range(parts))
-    return pieces
-
-
-def _matched(cube: DataFrame, settings: DataFrame, extra=None) -> DataFrame:
-    """Cube rows joined to every filter they match, one counted piece at a time."""
-    pieces = checked_pieces(settings)
-    if len(pieces) > 1:
-        cube = cube.persist()
-    matched = None
-    for piece in pieces:
-        side = F.broadcast(piece)
-        condition = _matches(cube, side) if extra is None else _matches(cube, side) & extra(cube, side)
-        joined = cube.join(side, condition, "inner")
-        matched = joined if matched is None else matched.unionByName(joined)
-    if matched is None:
-        return cube.join(settings, F.lit(False), "inner")
-    return matched
+def _month_number(day: Column) -> Column:
+    return F.year(day) * 12 + F.month(day)
+
+
+def _by_month(settings: DataFrame) -> DataFrame:
+    """Each filter once per `covered_month` of its date range; a reversed range covers none."""
+    first, last = F.col("date_from"), F.col("date_to")
+    no_range = first.isNull() | last.isNull()
+    months = F.when(no_range, F.array(F.lit(EVERY_MONTH))).when(first <= last, F.sequence(_month_number(first), _month_number(last)))
+    return settings.withColumn("covered_month", F.explode(months))
+
+
+def matching_filters(cube: DataFrame, settings: DataFrame, same_zip: bool = False) -> DataFrame:
+    """Cube rows joined to every filter they match; with `same_zip`, only to filters that name their zip."""
+    months = F.array(_month_number(F.col("day")), F.lit(EVERY_MONTH))
+    placed, filters = cube.withColumn("month_number", F.explode(months)), _by_month(settings)
+    condition = (placed["month_number"] == filters["covered_month"]) & _matches(placed, filters)
+    if same_zip:
+        condition = condition & (placed["named_zip"] == filters["zip"])
+    return placed.join(filters, condition).drop("month_number", "covered_month")
 
 
 def _named_zips(settings: DataFrame) -> DataFrame:
@@ -106,10 +94,10 @@ def _named_zips(settings: DataFrame) -> DataFrame:
 
 def dashboard_filter_totals(requests: DataFrame, filters: DataFrame) -> DataFrame:
     """Per saved filter: total matches, top complaint type and count, zip total."""
-    settings = filters.select("filter_id", "boroughs", "statuses", "date_from", "date_to", "whole_end_day", "zip")
+    settings = filters.select(*SETTINGS)
     cube = _day_cube(requests.select("borough", "status", "created_date", "complaint_type", "incident_zip"), _named_zips(settings))
     by_type = (
-        _matched(cube, settings)
+        matching_filters(cube, settings)
         .groupBy("filter_id", "complaint_type")
         .agg(
             F.sum("cnt").alias("cnt"),
@@ -147,14 +135,14 @@ def zip_detail_by_filter(requests: DataFrame, filters: DataFrame, k: int = 10) -
     some filter names; the ranking window runs per filter over at most one
     row per complaint type.
     """
-    settings = filters.select("filter_id", "boroughs", "statuses", "date_from", "date_to", "whole_end_day", "zip")
+    settings = filters.select(*SETTINGS)
     named_zips = _named_zips(settings)
     located = requests.select("borough", "status", "created_date", "complaint_type", "incident_zip").join(
         named_zips.withColumnRenamed("named_zip", "incident_zip"), "incident_zip", "left_semi"
     )
     cube = _day_cube(located, named_zips)
     counts = (
-        _matched(cube, settings, lambda c, f: c["named_zip"] == f["zip"])
+        matching_filters(cube, settings, same_zip=True)
         .groupBy("filter_id", "complaint_type")
         .agg(F.sum("cnt").cast("bigint").alias("count"))
     )

@@ -120,22 +120,34 @@ def test_render_with_a_persisted_frame_equals_separate_queries(spark):
         assert sorted(map(tuple, shared[name].collect())) == sorted(map(tuple, separate[name].collect())), name
 
 
-def test_saved_filters_split_into_counted_pieces_give_the_same_totals(spark):
+def test_saved_filters_give_the_same_rows_shuffled_as_broadcast(spark):
     from civicdesk.plans import saved_filters
     from civicdesk.sources.tables import dashboard_filters, service_requests
     from tests.conftest import folder
 
-    table = service_requests(spark, folder("sf0.001"))
-    filters = dashboard_filters(spark, folder("sf0.001"))
-    whole = sorted(map(tuple, saved_filters.dashboard_filter_totals(table, filters).collect()))
-    limit = saved_filters.BROADCAST_FILTER_LIMIT
-    pieces = saved_filters.checked_pieces(filters, 7)
-    assert all(piece.count() <= 7 for piece in pieces) and sum(piece.count() for piece in pieces) == filters.count()
+    def results():
+        table, filters = service_requests(spark, folder("sf0.001")), dashboard_filters(spark, folder("sf0.001"))
+        jobs = (saved_filters.dashboard_filter_totals, saved_filters.zip_detail_by_filter)
+        return [sorted(map(tuple, job(table, filters).collect())) for job in jobs]
+
+    broadcast = results()
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
     try:
-        saved_filters.BROADCAST_FILTER_LIMIT = 7
-        split = sorted(map(tuple, saved_filters.dashboard_filter_totals(table, filters).collect()))
-        detail = sorted(map(tuple, saved_filters.zip_detail_by_filter(table, filters).collect()))
+        for name in names:
+            spark.conf.set(name, -1)
+        assert results() == broadcast
     finally:
-        saved_filters.BROADCAST_FILTER_LIMIT = limit
-    assert split == whole
-    assert detail == sorted(map(tuple, saved_filters.zip_detail_by_filter(table, filters).collect()))
+        for name in names:
+            spark.conf.unset(name)
+
+
+def test_saved_filters_with_odd_ranges(spark):
+    from civicdesk.plans.saved_filters import dashboard_filter_totals
+
+    days = [dt.datetime(2025, 1, 31, 23), dt.datetime(2025, 2, 28), dt.datetime(2025, 2, 28, 1)]
+    table = requests(spark, [{"unique_key": str(i), "created_date": day} for i, day in enumerate(days)])
+    first, last = dt.date(2025, 1, 31), dt.date(2025, 2, 28)
+    ranges = [(first, last, None), (first, last, True), (last, first, True), (first, None, True), (dt.date(1, 1, 1), dt.date(9999, 12, 31), False)]
+    rows = [(i, [], [], *ends, None) for i, ends in enumerate(ranges)]
+    filters = spark.createDataFrame(rows, "filter_id long, boroughs array<string>, statuses array<string>, date_from date, date_to date, whole_end_day boolean, zip string")
+    assert [row.total for row in dashboard_filter_totals(table, filters).orderBy("filter_id").collect()] == [2, 3, 0, 3, 3]
