@@ -27,6 +27,7 @@ from civicdesk.operators.windows import lookback_start
 from civicdesk.operators.windows import new_rows_only as _new_rows_only
 from civicdesk.plans import dashboard, history, reports, runs, saved_filters
 from civicdesk.plans.adhoc import zip_breakdown as _zip_breakdown
+from civicdesk.plans.cleaning import cleaned_requests as _cleaned
 from civicdesk.plans.dashboard_table import dashboard_table
 from civicdesk.plans.hotspots import complaint_hotspots as _hotspots
 from civicdesk.plans.ingest import LEDGER_COLUMNS, Ingest, RunSpec
@@ -40,6 +41,7 @@ from civicdesk.sources.lake import RequestLake, read_archive, read_partitioned,
 from civicdesk.streaming.ingest_stream import raw_record_stream
 from civicdesk.streaming.ingest_stream import stream_ingest as streaming_ingest
 from civicdesk.streaming.quality_stream import stream_run_quality as streaming_quality
+from civicdesk.streaming.status_stream import live_status_counts as _live_status_counts
 
 # Clocks of the scheduled jobs, fixed so results are repeatable.
 LOAD_RUN_TIME = dt.datetime(2026, 1, 31, 23, 59, 59)
@@ -424,6 +426,13 @@ def partitioned_write_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return read_partitioned(spark, path)
 
 
+def cleaned_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The request table with standardized spellings, zips, boroughs and coordinates, written by month and read back."""
+    path = f"{new_workspace(spark, 'cleaned')}/table"
+    write_partitioned(_cleaned(tables.service_requests(spark, folder)), path)
+    return read_partitioned(spark, path)
+
+
 # streams -------------------------------------------------------------------------
 
 
@@ -447,3 +456,10 @@ def stream_run_quality(spark: SparkSession, folder: str) -> DataFrame:
     return streaming_quality(
         spark, source, tables.run_requests(spark, folder), f"{workspace}/checkpoint", f"{workspace}/result"
     )
+
+
+def live_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per borough and status, each in its newest version, kept over a stream of the fetched records."""
+    workspace = new_workspace(spark, "live-status")
+    source = raw_record_stream(spark, _file_or_folder(folder))
+    return _live_status_counts(spark, source, f"{workspace}/checkpoint", f"{workspace}/counts")

@@ -18,6 +18,8 @@ months together, instead of sending each month to one task.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -261,6 +263,17 @@ class RequestLake:
             table = table.union(self._read_folder(folder))
         return table
 
+    def read_with_places(self) -> DataFrame:
+        """The current table with the `file` that holds each row and the row's `place` in it."""
+        folders = [path for path in sorted({self.table_path, *self.months.values()}) if path_exists(self.spark, path)]
+        if not folders:
+            return self.spark.createDataFrame([], REQUEST_SCHEMA).select("*", F.lit("").alias("file"), F.lit(0).cast("bigint").alias("place"))
+        placed = [
+            self._read_folder(folder).select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+            for folder in folders
+        ]
+        return functools.reduce(DataFrame.union, placed)
+
     def append(self, df: DataFrame) -> None:
         """Add rows to the folders that their months lie in."""
         for folder in sorted({self.table_path, *self.months.values()}):

@@ -10,8 +10,6 @@ state without counting any arrival twice.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from civicdesk.operators.normalize import typed_records
 from civicdesk.operators.quality import quality_aggregates
 from civicdesk.plans.runs import run_clock
-from civicdesk.sources.lake import path_exists
+from civicdesk.streaming.results import read_result, write_result
 
 RESULT_SCHEMA = T.StructType(
     [T.StructField("run_id", T.LongType(), True)]
@@ -51,9 +49,7 @@ def _write_result(path: str):
             "invalid_lat_lng",
             F.when(F.col("timed"), F.col("future_dates")).alias("future_dates"),
         )
-        # A replayed batch writes a later attempt, and readers take the latest.
-        attempt = f"{time.time_ns():020d}"
-        result.write.parquet(f"{path}/batch_id={batch_id}/attempt={attempt}")
+        write_result(result, path, batch_id)
 
     return handle
 
@@ -72,12 +68,7 @@ def start_quality_stream(source: DataFrame, runs: DataFrame, checkpoint: str, re
 
 def read_quality_result(spark: SparkSession, result_path: str) -> DataFrame:
     """The counters of the latest completed trigger."""
-    if not path_exists(spark, result_path):
-        return spark.createDataFrame([], RESULT_SCHEMA)
-    with_batch = T.StructType([*RESULT_SCHEMA.fields, T.StructField("batch_id", T.LongType(), True), T.StructField("attempt", T.StringType(), True)])
-    batches = spark.read.schema(with_batch).parquet(result_path)
-    latest = batches.agg(F.max(F.struct("batch_id", "attempt")).alias("latest"))
-    return batches.join(F.broadcast(latest), F.struct("batch_id", "attempt") == F.col("latest")).select(*RESULT_SCHEMA.fieldNames())
+    return read_result(spark, RESULT_SCHEMA, result_path)
 
 
 def stream_run_quality(spark: SparkSession, source: DataFrame, runs: DataFrame, checkpoint: str, result_path: str) -> DataFrame:

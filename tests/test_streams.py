@@ -115,3 +115,40 @@ def test_a_replayed_quality_batch_leaves_one_row_per_run(spark):
     for _ in range(2):
         _write_result(path)(counters, 0)
     assert read_quality_result(spark, path).count() == 1
+
+
+def test_status_counts_follow_the_newest_versions_in_any_order(spark):
+    from civicdesk.streaming.status_stream import live_status_counts, read_status_counts
+
+    def version(key, status, updated=None, **extra):
+        return open_request(key, "2025-03-05T00:00:00.000", status=status, resolution_action_updated_date=updated, **extra)
+
+    early, late = "2025-03-06T00:00:00.000", "2025-03-07T00:00:00.000"
+    # Made-up fetches: status changes, repeats, missing boroughs and updates, an undated record.
+    fetches = [
+        [version("a", "Open"), version("b", "Open", early), version(None, "Open"), {"unique_key": "x", "created_date": "junk"}],
+        [version("a", "Closed", early), version("a", "Closed", early), version("b", "Open", None), version("c", None, late, borough=None)],
+        [version("a", "In Progress"), version("b", "Closed", late), version("c", "Open", early)],
+    ]
+    parts = [raw(spark, records, i, dt.datetime(2025, 3, 8, i)) for i, records in enumerate(fetches)]
+    for order in ([0, 1, 2], [2, 1, 0]):
+        root = new_workspace(spark, "status")
+        counts = f"{root}/counts"
+        assert read_status_counts(spark, counts).count() == 0
+        for index in order:
+            _write_part(parts[index], f"{root}/source", index)
+            source = raw_record_stream(spark, f"{root}/source/*")
+            found = live_status_counts(spark, source, f"{root}/checkpoint", counts)
+            assert all(row.requests > 0 for row in found.collect())
+        assert sorted(map(tuple, found.collect()), key=str) == [("BROOKLYN", "Closed", 2), (None, None, 1)]
+
+
+def test_a_replayed_batch_of_status_changes_counts_once(spark):
+    from civicdesk.streaming.status_stream import COUNTS_SCHEMA, _add_up, read_status_counts
+
+    path = f"{new_workspace(spark, 'replayed-status')}/counts"
+    handle = _add_up(path)
+    handle(spark.createDataFrame([("BRONX", "Open", 1)] * 3, COUNTS_SCHEMA), 0)
+    for _ in range(2):
+        handle(spark.createDataFrame([("BRONX", "Open", -1), ("BRONX", None, 1)], COUNTS_SCHEMA), 1)
+    assert sorted(map(tuple, read_status_counts(spark, path).collect()), key=str) == [("BRONX", "Open", 2), ("BRONX", None, 1)]
