@@ -17,8 +17,23 @@ from pyspark.sql import SparkSession
 from civicdesk.session import new_workspace
 
 
+# Schemes that Hadoop has for stores that Arrow knows by another name.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasbs": "abfss", "wasb": "abfs"}
+
+
+def arrow_location(location: str) -> str:
+    """A path or URI as Arrow takes it; `dbfs:` paths are mounted on every machine under `/dbfs`."""
+    scheme, _, rest = location.partition(":")
+    if scheme == "dbfs":
+        return "/dbfs/" + rest.lstrip("/")
+    if scheme in ARROW_SCHEMES:
+        return f"{ARROW_SCHEMES[scheme]}:{rest.replace('.blob.core.', '.dfs.core.', 1)}"
+    return location
+
+
 def file_system(location: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a path or URI, and the path within it."""
+    location = arrow_location(location)
     if urlparse(location).scheme in ("", "file"):
         return fs.LocalFileSystem(), urlparse(location).path
     return fs.FileSystem.from_uri(location)
