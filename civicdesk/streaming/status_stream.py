@@ -5,6 +5,9 @@ a record brings a newer one, the request leaves its old group and joins its new
 these changes are summed per group and added to the counts before. Late, repeated
 and reordered records therefore change nothing in the end.
 
+Requests are dealt to `BUCKETS` buckets by key, and the state has one compressed entry
+per bucket. Handing a bucket to Python takes far longer than looking up a request in it.
+
 State grows with the number of requests. For more than fit the executors' memory, set
 `spark.sql.streaming.stateStore.providerClass` to Spark's RocksDB provider before the
 first start, which keeps the state on disk.
@@ -12,6 +15,9 @@ first start, which keeps the state on disk.
 
 from __future__ import annotations
 
+import json
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,7 +33,8 @@ from civicdesk.streaming.results import read_result, write_result
 
 GROUP = ["borough", "status"]
 COUNTS_SCHEMA = T.StructType([*(T.StructField(name, T.StringType()) for name in GROUP), T.StructField("requests", T.LongType())])
-_VERSION_SCHEMA = "version string, borough string, status string"
+# A stream keeps this number for as long as its checkpoint.
+BUCKETS = 1 << 14
 
 
 def _version() -> Column:
@@ -37,18 +44,21 @@ def _version() -> Column:
     return F.concat_ws(" ", *times, *[F.lpad(F.col(name).cast("string"), 20, "0") for name in FETCHED[1:]])
 
 
-def _moves(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The group that a request leaves and the one it joins, if its newest version changed."""
-    known = state.get if state.exists else None
-    newest = known
+def _moves(bucket: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """How many requests of a bucket each group gains or loses, as their newest versions changed."""
+    known = json.loads(zlib.decompress(state.get[0])) if state.exists else {}
+    changed = {}
     for frame in frames:
-        for version in zip(frame["version"], *(frame[name].astype(object).where(frame[name].notna(), None) for name in GROUP)):
+        groups = (frame[name].astype(object).where(frame[name].notna(), None) for name in GROUP)
+        for key, *version in zip(frame["unique_key"], frame["version"], *groups):
+            newest = changed.get(key) or known.get(key)
             if newest is None or version[0] > newest[0]:
-                newest = version
-    if newest is not known:
-        state.update(newest)
-        moves = [(*newest[1:], 1)] if known is None else [(*known[1:], -1), (*newest[1:], 1)]
-        yield pd.DataFrame(moves, columns=[*GROUP, "requests"])
+                changed[key] = version
+    if changed:
+        moves = Counter(tuple(version[1:]) for version in changed.values())
+        moves.subtract(tuple(known[key][1:]) for key in changed if key in known)
+        state.update((zlib.compress(json.dumps(known | changed).encode(), 1),))
+        yield pd.DataFrame([(*group, requests) for group, requests in moves.items()], columns=[*GROUP, "requests"])
 
 
 def _add_up(path: str):
@@ -64,9 +74,8 @@ def _add_up(path: str):
 def start_status_counts(source: DataFrame, checkpoint: str, path: str, every: str | None = None) -> StreamingQuery:
     """Start counting; looks for new records `every` so often, such as `1 minute`, or stops once none remain."""
     versions = normalize_records(source, keep=FETCHED).where("unique_key is not null").select("unique_key", _version().alias("version"), *GROUP)
-    moves = versions.groupBy("unique_key").applyInPandasWithState(
-        _moves, COUNTS_SCHEMA, _VERSION_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+    dealt = versions.withColumn("bucket", F.pmod(F.xxhash64("unique_key"), F.lit(BUCKETS)))
+    moves = dealt.groupBy("bucket").applyInPandasWithState(_moves, COUNTS_SCHEMA, "requests binary", "update", GroupStateTimeout.NoTimeout)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = moves.writeStream.outputMode("update").foreachBatch(_add_up(path))
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

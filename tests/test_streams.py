@@ -152,3 +152,17 @@ def test_a_replayed_batch_of_status_changes_counts_once(spark):
     for _ in range(2):
         handle(spark.createDataFrame([("BRONX", "Open", -1), ("BRONX", None, 1)], COUNTS_SCHEMA), 1)
     assert sorted(map(tuple, read_status_counts(spark, path).collect()), key=str) == [("BRONX", "Open", 2), ("BRONX", None, 1)]
+
+
+def test_status_counts_keep_many_requests_in_one_state_entry(spark, monkeypatch):
+    from civicdesk.streaming import status_stream
+
+    monkeypatch.setattr(status_stream, "BUCKETS", 3)
+    root = new_workspace(spark, "status-buckets")
+    for index, status in enumerate(["Open", "Closed"]):
+        records = [open_request(str(key), "2025-03-05T00:00:00.000", status=status) for key in range(60 - 20 * index)]
+        _write_part(raw(spark, records, index, dt.datetime(2025, 3, 8, index)), f"{root}/source", index)
+        query = status_stream.start_status_counts(raw_record_stream(spark, f"{root}/source/*"), f"{root}/checkpoint", f"{root}/counts")
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators[0].numRowsTotal == 3
+    assert sorted(map(tuple, status_stream.read_status_counts(spark, f"{root}/counts").collect())) == [("BROOKLYN", "Closed", 40), ("BROOKLYN", "Open", 20)]
