@@ -98,6 +98,39 @@ def test_run_stopped_while_appending_is_completed(spark, monkeypatch, appended,
     assert Ingest(spark, lake).ledger().collect() == Ingest(spark, whole).ledger().collect()
 
 
+def test_small_drained_runs_are_committed_together(spark, monkeypatch):
+    lake = lake_for(spark)
+    ingest = Ingest(spark, lake)
+    append, appended = lake.append, []
+    monkeypatch.setattr(lake, "append", lambda *args: appended.append(append(*args)))
+    outcomes = ingest.drain(raw(spark, day_records(23)), RunSpec(1, RUN_TIME, max_records=2))
+    assert [outcome.written for outcome in outcomes] == [2] * 11 + [1, 0]
+    assert len(appended) == 1
+    # Each run has its own ledger row and its own files.
+    assert [row.cursor_key for row in ingest.ledger().orderBy("seq").collect()] == [f"k{min(i, 22):03d}" for i in range(1, 26, 2)]
+    files = {}
+    for row in lake.read_with_places().collect():
+        files.setdefault(row.file, set()).add(int(row.unique_key[1:]) // 2)
+    assert len(files) == 12 and all(len(runs) == 1 for runs in files.values())
+
+
+def test_drain_stopped_while_appending_is_completed(spark, monkeypatch):
+    lake, batch, spec = lake_for(spark), raw(spark, day_records(9)), RunSpec(1, RUN_TIME, max_records=2)
+    append = lake.append
+
+    def stop(rows, loads):
+        append(rows.where("load < 2"), loads)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(lake, "append", stop)
+    with pytest.raises(KeyboardInterrupt):
+        Ingest(spark, lake).drain(batch, spec)
+    monkeypatch.setattr(lake, "append", append)
+    assert [outcome.written for outcome in Ingest(spark, lake).drain(batch, spec)] == [0]
+    assert keys(lake.read()) == [f"k{i:03d}" for i in range(9)]
+    assert [row.written for row in Ingest(spark, lake).ledger().orderBy("seq").collect()] == [2, 2, 2, 2, 1, 0]
+
+
 def test_forced_drain_loads_its_whole_window_and_keeps_the_cursor(spark):
     lake = lake_for(spark)
     ingest = Ingest(spark, lake)
