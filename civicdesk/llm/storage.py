@@ -64,6 +64,13 @@ def read_range(location: str, offset: int, length: int) -> bytes:
         return file.read_at(length, offset)
 
 
+def remove_folder(folder: str) -> None:
+    """Remove a folder that the same job got from `output_folder` and no longer reads."""
+    system, path = file_system(folder)
+    if system.get_file_info(path).type == fs.FileType.Directory:
+        system.delete_dir(path)
+
+
 @contextlib.contextmanager
 def shuffles_removed(spark: SparkSession) -> Iterator[None]:
     """Remove each query's shuffle files as soon as it ends, for jobs whose steps are all written down."""

@@ -202,6 +202,15 @@ def test_every_common_context_predicts_the_next_word(spark, monkeypatch):
         assert math.isclose(found[i].score, score, rel_tol=1e-9)
 
 
+def test_contexts_are_asked_for_by_short_numbers_that_none_share():
+    numbers = suffix_tree._spread(np.arange(1 << 16), 16)
+    assert len(np.unique(numbers)) == 1 << 16
+    assert np.bincount(suffix_tree._part_of(numbers, 7)).min() > 9000
+    # A twentieth of all pairs of 2,000 common words and 10,000 next words, of which a hash would take 5 bytes.
+    keys = np.unique(suffix_tree._spread(np.random.default_rng(1).integers(0, 20_000_000, 1_000_000), 25)) >> np.uint64(39)
+    assert len(suffix_tree._packed(np.diff(keys, prepend=np.uint64(0)))) < 1.2 * len(keys)
+
+
 def test_largest_products_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(nearest, "BUCKET_ROWS", 50)
     rng = np.random.default_rng(5)
