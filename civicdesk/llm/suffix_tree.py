@@ -102,6 +102,13 @@ def _dealt(words: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray]:
     return part, order[np.argsort(part[order], kind="stable")]
 
 
+def _places(often: np.ndarray) -> np.ndarray:
+    """Each word's place once the most frequent come first; texts pack best as such places, and these need not be stored."""
+    places = np.empty(len(often), dtype=np.int64)
+    places[np.argsort(-often, kind="stable")] = np.arange(len(often))
+    return places
+
+
 def _pack(folder: str, spelled: str, parts: int):
     """Write chunks of documents to a file, and tell where each chunk is.
 
@@ -126,9 +133,11 @@ def _pack(folder: str, spelled: str, parts: int):
                 flags = np.asarray(document_chunk.column("train").cast(pa.int8()), np.uint8)
                 counts = np.bincount(codes[np.repeat(flags, np.diff(ends)).astype(bool)], minlength=len(distinct))
                 part, order = _dealt(distinct, parts)
-                steps = _packed(np.diff(part[order], prepend=0))
+                steps, often = _packed(np.diff(part[order], prepend=0)), np.bincount(codes, minlength=len(distinct))[order]
+                place = np.empty(len(order), dtype=np.int64)
+                place[order] = _places(often)
                 written = [
-                    [_packed(np.diff(ends)), np.packbits(flags).tobytes(), _packed(codes), _packed(order), steps],
+                    [_packed(np.diff(ends)), np.packbits(flags).tobytes(), _packed(place[codes]), _packed(often), steps],
                     [_packed(counts[order]), steps, _joined(distinct.take(pa.array(order)))],
                 ]
                 for output, data in zip((texts, words_only), written):
@@ -282,7 +291,7 @@ class _Chunk:
     def __init__(self, files: pa.Table, parts: int, n_words: int, spans: list[int], tokens: int, documents: int) -> None:
         self.files = {row["step"]: row for row in files.select(["step", "file", "offset", "lengths"]).to_pylist()}
         self.parts, self.n_words, self.spans = parts, n_words, spans
-        sizes, flags, codes, order, steps = _read_parts(self.files[_TEXTS])
+        sizes, flags, codes, often, steps = _read_parts(self.files[_TEXTS])
         sizes = _unpacked(sizes)
         flags = np.unpackbits(np.frombuffer(flags, np.uint8), count=len(sizes))
         codes = np.insert(_unpacked(codes).astype(np.int32), np.cumsum(sizes), -1)
@@ -290,7 +299,7 @@ class _Chunk:
         self.train = np.repeat(flags, self.sizes)
         self.is_end = codes < 0
         self.place = np.arange(len(codes), dtype=np.int32) - np.repeat((np.cumsum(self.sizes) - self.sizes).astype(np.int32), self.sizes)
-        order, part = _unpacked(order), np.cumsum(_unpacked(steps))
+        order, part = _places(_unpacked(often)), np.cumsum(_unpacked(steps))
         totals, ranks = self._kept(_WORDS)
         known = np.full(len(order) + 1, 4 * documents)
         known[order] = totals
