@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from civicdesk.llm.rans import FrequencyTable
 from civicdesk.llm.storage import new_file, open_output, output_folder, read_range
@@ -36,6 +37,11 @@ BLOCK_TOKENS = 1 << 20
 TEXT_BYTES = 6 << 20
 _REMEMBERED_WORDS = 400_000
 _WORD_END = "</w>"
+# Letters that have one form in Unicode and one lower-case letter each.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿЀ-џ]"
+_PLAIN_WORD = f"^{_LETTER}+$"
+# All of ASCII but letters, white space and the bar, which special tokens hold.
+_AFTER_LETTER = rf"({_LETTER})([!-@\[-`{{}}~])"
 _SEGMENT = struct.Struct("<4sIII")
 _MAGIC = b"TKS1"
 
@@ -45,12 +51,16 @@ SEGMENT_SCHEMA = "part int, number int, path string, offset long, length long, d
 class WordTokenizer:
     """Encodes whole columns of text, each different word once.
 
-    For a tokenizer that never lets a token cross white space, and that marks
-    the last token of each word. Its ids are those of encoding the text whole.
+    For a tokenizer that never lets a token cross white space, marks the last
+    token of each word, ignores case, and keeps letters apart from digits and
+    marks. Its ids are those of encoding the text whole.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
+        # Plain words are one piece each, so the same model can take them without searching for pieces.
+        self.by_word = Tokenizer(self.tokenizer.model)
+        self.by_word.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(_WORD_END)]] = True
         self._forget()
@@ -59,47 +69,41 @@ class WordTokenizer:
         self.places: dict[str, int] = {}
         self.joined = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _encode(self, words: list[str]) -> list[list[int]]:
-        """The ids of each word. Words of letters alone are one piece each: ASCII ones need no
-
-        normalising beyond lower case, and the others are encoded as one text.
-        """
-        found: list[list[int] | None] = [None] * len(words)
-        plain, split = [], self.tokenizer.model.tokenize
-        for i, word in enumerate(words):
-            if word.isalpha():
-                if word.isascii():
-                    found[i] = [token.id for token in split(word.lower())]
-                elif word.lower().isalpha():
-                    plain.append(i)
-        for at in range(0, len(plain), 500):
-            group = plain[at : at + 500]
-            ids = self.tokenizer.encode(" ".join(words[i] for i in group), add_special_tokens=False).ids
-            cuts = [0, *(np.flatnonzero(self.ends[ids]) + 1).tolist()]
-            if len(cuts) == len(group) + 1:
-                for i, first, last in zip(group, cuts, cuts[1:]):
-                    found[i] = ids[first:last]
-        rest = [i for i, ids in enumerate(found) if ids is None]
-        for i, encoding in zip(rest, self.tokenizer.encode_batch([words[i] for i in rest], add_special_tokens=False)):
-            found[i] = encoding.ids
-        return found
+    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of plain words end to end, and how many each has."""
+        texts = [" ".join(words[at : at + 500]) for at in range(0, len(words), 500)]
+        found = [np.array(x.ids, np.uint32) for x in self.by_word.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *found])
+        return ids, np.diff(np.flatnonzero(self.ends[ids]), prepend=-1)
+
+    def _remember(self, words: list[str]) -> None:
+        """Encode new words and keep their ids."""
+        is_plain = np.asarray(pc.match_substring_regex(pa.array(words, pa.large_string()), _PLAIN_WORD))
+        plain = list(itertools.compress(words, is_plain))
+        others = list(itertools.compress(words, ~is_plain))
+        ids, sizes = self._encode_plain(plain)
+        pieces = [found.ids for found in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        self.places |= zip(plain + others, range(len(self.places), len(self.places) + len(words)))
+        known, bounds = self.joined
+        added = np.fromiter(itertools.chain.from_iterable(pieces), np.uint32)
+        sizes = np.concatenate([sizes, np.fromiter(map(len, pieces), np.int64)])
+        self.joined = np.concatenate([known, ids, added]), np.append(bounds, bounds[-1] + np.cumsum(sizes))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offsets in them."""
-        # Sentence marks after a letter are pieces of their own; set apart, they leave fewer different words.
-        apart = pc.replace_substring_regex(column.cast(pa.large_string()).fill_null(""), r"([A-Za-zÀ-ÖØ-öø-ÿ])([.,!?;:])", r"\1 \2")
+        # What follows a letter and is none is a piece of its own; set apart, it leaves fewer different words.
+        apart = pc.replace_substring_regex(column.cast(pa.large_string()).fill_null(""), _AFTER_LETTER, r"\1 \2")
         split = pc.ascii_split_whitespace(apart)
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        if len(self.places) + len(distinct) > _REMEMBERED_WORDS:
+        is_plain = pc.match_substring_regex(words.dictionary, _PLAIN_WORD)
+        distinct = pc.if_else(is_plain, pc.utf8_lower(words.dictionary), words.dictionary).to_numpy(zero_copy_only=False).tolist()
+        needed = dict.fromkeys(filter(None, distinct))
+        new = [word for word in needed if word not in self.places]
+        if len(self.places) + len(new) > _REMEMBERED_WORDS:
             self._forget()
-        new = [word for word in distinct if word and word not in self.places]
+            new = list(needed)
         if new:
-            self.places |= zip(new, range(len(self.places), len(self.places) + len(new)))
-            pieces = self._encode(new)
-            ids, bounds = self.joined
-            added = np.fromiter(itertools.chain.from_iterable(pieces), np.uint32)
-            self.joined = np.append(ids, added), np.append(bounds, bounds[-1] + np.cumsum([*map(len, pieces)]))
+            self._remember(new)
         ids, bounds = self.joined
         places = np.array([self.places[word] if word else -1 for word in distinct], dtype=np.int64)
         places = places[np.asarray(words.indices)] if len(distinct) else places

@@ -143,6 +143,19 @@ def test_words_are_encoded_as_in_their_text():
         assert ids[first:last].tolist() == coder.encode(text or "", add_special_tokens=False).ids
 
 
+def test_each_word_is_encoded_once_whatever_its_case_and_marks():
+    coder, whole = tokens.WordTokenizer(jobs.tokenizer_definition()), Tokenizer.from_str(jobs.tokenizer_definition())
+    # Made up: special tokens in the wrong case, letters that only compose in lower case, and every plain letter.
+    texts = ["Rain rain, RAIN& rain7 rAIN* Élan élan- ДОЖДЬ дождь)", "<|ENDOFTEXT|> x<|endoftext|>y. W\u030a w\u030a H\u0331", "it's IT'S rock'n'roll a''s b|c"]
+    ids, offsets = coder.encode(pa.array(texts[:1]))
+    assert set(coder.places) == {"rain", "élan", "дождь", ",", "&", "7", "*", "-", ")"}
+    letters = [chr(c) for c in range(0x20, 0x500)]
+    texts += [" ".join(letters), ".".join(letters), "a".join(letters)]
+    ids, offsets = coder.encode(pa.array(texts))
+    for text, first, last in zip(texts, offsets, offsets[1:]):
+        assert ids[first:last].tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_damaged_token_block_is_noticed():
     table = tokens.FrequencyTable.of(np.arange(1000, dtype=np.uint32) % 7)
     data = bytearray(table.encode(np.arange(1000, dtype=np.uint32) % 7))
